@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, NGram, Normalizer, SQLTransformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,26 +48,36 @@ def chunk_documents(docs: DataFrame, *, size: int = 500, step: int = 400, key: s
     return chunks.select(key, F.row_number().over(w).cast("int").alias("chunk_no"), "heading", "text")
 
 
-def char_grams(text):
-    """Characters and character bigrams of a text column (Japanese has no spaces between words)."""
-    chars = F.split(text, "")
-    bigrams = F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(chars) - 1, F.lit(1))),
-        lambda i: F.concat(F.try_element_at(chars, i), F.try_element_at(chars, i + 1)),
-    )
-    return F.concat(chars, F.filter(bigrams, lambda g: g.isNotNull()))
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition CPU-heavy rows over the cluster's cores.
+
+    Adaptive execution sizes partitions by bytes, so a few megabytes of text
+    would otherwise be embedded or searched in a single task.
+    """
+    n = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n, *cols) if cols else df.repartition(n)
 
 
 def char_ngram_model(texts: DataFrame, text: str = "text", *, dims: int = 1024) -> PipelineModel:
-    """Hashed character unigram and bigram TF-IDF with L2 normalisation, fitted on ``texts``."""
-    grams = texts.select(char_grams(F.col(text)).alias("_grams"))
+    """Hashed character unigram and bigram TF-IDF with L2 normalisation, fitted on ``texts``.
+
+    Characters rather than words, since Japanese has no spaces between words.
+    Every stage is a JVM transformer, so no Python runs per row.
+    """
     stages = [
+        SQLTransformer(statement=f"SELECT *, split(`{text}`, '') AS _chars FROM __THIS__"),
+        NGram(n=2, inputCol="_chars", outputCol="_bigrams"),
+        SQLTransformer(statement="SELECT *, concat(_chars, _bigrams) AS _grams FROM __THIS__"),
         HashingTF(inputCol="_grams", outputCol="_tf", numFeatures=dims),
         IDF(inputCol="_tf", outputCol="_tfidf"),
         Normalizer(inputCol="_tfidf", outputCol="_unit_tfidf", p=2.0),
         Normalizer(inputCol="_tf", outputCol="_unit_tf", p=2.0),
     ]
-    return Pipeline(stages=stages).fit(grams)
+    return Pipeline(stages=stages).fit(texts.select(text))
+
+
+def _nonzero(a):
+    return (F.array_max(a) > 0) | (F.array_min(a) < 0)
 
 
 def embed(df: DataFrame, model: PipelineModel, text: str = "text", *, out: str = "embedding") -> DataFrame:
@@ -76,19 +86,31 @@ def embed(df: DataFrame, model: PipelineModel, text: str = "text", *, out: str =
     Text with no characters gets NULL.  Store the result (or checkpoint it)
     before searching, so search plans start from plain arrays.
     """
-    v = model.transform(df.withColumn("_grams", char_grams(F.col(text))))
+    v = model.transform(df)
     v = v.withColumn("_a", vector_to_array("_unit_tfidf", "float32")).withColumn("_b", vector_to_array("_unit_tf", "float32"))
-    chosen = F.when(F.exists("_a", lambda x: x != 0), F.col("_a")).when(F.exists("_b", lambda x: x != 0), F.col("_b"))
-    return v.withColumn(out, chosen).drop("_grams", "_tf", "_tfidf", "_unit_tfidf", "_unit_tf", "_a", "_b")
+    chosen = F.when(_nonzero(F.col("_a")), F.col("_a")).when(_nonzero(F.col("_b")), F.col("_b"))
+    drop = ["_chars", "_bigrams", "_grams", "_tf", "_tfidf", "_unit_tfidf", "_unit_tf", "_a", "_b"]
+    return v.withColumn(out, chosen).drop(*drop)
 
 
 def valid_vectors(df: DataFrame, key: str, vec: str) -> DataFrame:
-    """Rows with a non-NULL, NULL-free, non-zero vector: key, unit vector (double) and its dimension."""
-    ok = F.col("_raw").isNotNull() & (F.size("_raw") > 0) & F.forall("_raw", lambda x: x.isNotNull())
-    raw = df.select(F.col(key).alias("_id"), F.col(vec).alias("_raw"))
-    good = raw.where(ok).select("_id", F.transform("_raw", lambda x: x.cast("double")).alias("_v"))
-    good = good.withColumn("_norm", F.sqrt(F.aggregate("_v", F.lit(0.0), lambda acc, x: acc + x * x))).where(F.col("_norm") > 0)
-    return good.select("_id", F.transform("_v", lambda x: x / F.col("_norm")).alias("_v"), F.size("_v").alias("_dim"))
+    """Rows with a non-NULL, NULL-free, non-zero vector: key, vector (double) and its dimension.
+
+    Built-in array functions only (no per-element lambdas); vectors are
+    normalised to unit length inside the numpy kernels.
+    """
+    raw = df.select(F.col(key).alias("_id"), F.col(vec).cast("array<double>").alias("_v"))
+    ok = (
+        F.col("_v").isNotNull()
+        & (F.size("_v") > 0)
+        & (F.size(F.array_compact("_v")) == F.size("_v"))
+        & _nonzero(F.col("_v"))
+    )
+    return raw.where(ok).select("_id", "_v", F.size("_v").alias("_dim"))
+
+
+def _unit_rows(m: np.ndarray) -> np.ndarray:
+    return m / np.linalg.norm(m, axis=1, keepdims=True)
 
 
 def _topk_blocks(k: int, exclude_self: bool):
@@ -96,8 +118,8 @@ def _topk_blocks(k: int, exclude_self: bool):
         if qpdf.empty or cpdf.empty:
             return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "vec_id": pd.Series([], dtype="int64"),
                                  "score": pd.Series([], dtype="float64")})
-        q = np.vstack(qpdf["_v"].to_numpy())
-        c = np.vstack(cpdf["_v"].to_numpy())
+        q = _unit_rows(np.vstack(qpdf["_v"].to_numpy()))
+        c = _unit_rows(np.vstack(cpdf["_v"].to_numpy()))
         qid = qpdf["_id"].to_numpy()
         cid = cpdf["_id"].to_numpy()
         s = q @ c.T
@@ -163,7 +185,8 @@ def approx_top_k(vectors: DataFrame, key: str, vec: str, *, k: int = 5, clusters
     parts = []
     for row in good.groupBy("_dim").agg(F.count(F.lit(1)).alias("n")).collect():
         dim, n = row["_dim"], row["n"]
-        sub = good.where(F.col("_dim") == dim).withColumn("_fv", array_to_vector("_v"))
+        sub = good.where(F.col("_dim") == dim).withColumn("_raw_fv", array_to_vector("_v"))
+        sub = Normalizer(inputCol="_raw_fv", outputCol="_fv", p=2.0).transform(sub).drop("_raw_fv")
         c = max(1, min(clusters, n))
         km = KMeans(k=c, seed=seed, featuresCol="_fv", predictionCol="_cluster", maxIter=20).fit(sub)
         centers = np.vstack([np.asarray(x, dtype=float) for x in km.clusterCenters()])
@@ -174,7 +197,7 @@ def approx_top_k(vectors: DataFrame, key: str, vec: str, *, k: int = 5, clusters
         def nearest_fn(width):
             @F.pandas_udf(ArrayType(IntegerType()))
             def nearest(vs: pd.Series) -> pd.Series:
-                m = np.vstack(vs.to_numpy())
+                m = _unit_rows(np.vstack(vs.to_numpy()))
                 d = m @ centers_b.value.T
                 top = np.argsort(-d, axis=1)[:, :width]
                 return pd.Series(list(top.astype("int32")))
@@ -186,7 +209,7 @@ def approx_top_k(vectors: DataFrame, key: str, vec: str, *, k: int = 5, clusters
         sizes = assigned.groupBy("_cl").agg(F.count(F.lit(1)).alias("_n"))
         sizes = sizes.select("_cl", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("_nb"))
         cands = assigned.join(F.broadcast(sizes), "_cl").withColumn("_sub", F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int"))
-        probe = assigned.select("_id", "_v", F.explode(nearest("_v")).alias("_cl")).join(F.broadcast(sizes), "_cl")
+        probe = sub.select("_id", "_v", F.explode(nearest("_v")).alias("_cl")).join(F.broadcast(sizes), "_cl")
         probe = probe.select("_id", "_v", "_cl", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_sub"))
         kernel = _topk_blocks(k, exclude_self=True)
         cands = cands.select(*[F.col(c).alias(c) for c in ("_id", "_v", "_cl", "_sub")])
@@ -204,10 +227,11 @@ def approx_top_k(vectors: DataFrame, key: str, vec: str, *, k: int = 5, clusters
 
 def top_k_against(queries: DataFrame, qkey: str, candidates: DataFrame, ckey: str, vec: str, *, k: int = 5, block_rows: int = 1024) -> DataFrame:
     """Cosine top-k candidates for each query (different tables, same vector column name)."""
-    q = valid_vectors(queries, qkey, vec)
-    c = valid_vectors(candidates, ckey, vec)
-    nq = q.count()
-    nc = c.count()
+    q = spread(valid_vectors(queries, qkey, vec))
+    c = spread(valid_vectors(candidates, ckey, vec))
+    counts = {r["side"]: r["n"] for r in q.select(F.lit("q").alias("side")).unionByName(c.select(F.lit("c").alias("side")))
+              .groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
+    nq, nc = counts.get("q", 0), counts.get("c", 0)
     bq, bc = _block_rows(nq, block_rows), _block_rows(nc, block_rows)
     qb = q.withColumn("_qb", F.pmod(F.xxhash64("_id"), F.lit(bq)).cast("int")).withColumn("_cb", F.explode(F.sequence(F.lit(0), F.lit(bc - 1))))
     cb = c.withColumn("_cb", F.pmod(F.xxhash64("_id"), F.lit(bc)).cast("int")).withColumn("_qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1))))

@@ -40,7 +40,8 @@ def chunk_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def embed_chunks(spark: SparkSession, root: str, dims: int = 1024) -> DataFrame:
     """path, chunk_no and a unit-length embedding per chunk (hashed character n-gram TF-IDF)."""
-    chunks = chunk_documents(spark, root)
+    checkpoint_root(spark)
+    chunks = retrieval.spread(chunk_documents(spark, root), "path", "chunk_no").checkpoint(eager=True)
     model = retrieval.char_ngram_model(chunks, dims=dims)
     return retrieval.embed(chunks, model).select("path", "chunk_no", "embedding")
 
@@ -65,7 +66,8 @@ def guide_questions(chunks: DataFrame) -> DataFrame:
 def retrieval_answers(spark: SparkSession, root: str, k: int = 3, model=text.rule_model) -> DataFrame:
     """Per question: the top k chunks as ordered context and source ids, and the model's answer."""
     checkpoint_root(spark)
-    chunks = chunk_documents(spark, root).withColumn("chunk_id", F.xxhash64("path", "chunk_no")).checkpoint(eager=True)
+    chunks = retrieval.spread(chunk_documents(spark, root), "path", "chunk_no")
+    chunks = chunks.withColumn("chunk_id", F.xxhash64("path", "chunk_no")).checkpoint(eager=True)
     emb_model = retrieval.char_ngram_model(chunks, dims=1024)
     # Stored vectors: search starts from plain arrays, and the embedding is computed once.
     vectors = retrieval.embed(chunks, emb_model).select("chunk_id", "embedding").checkpoint(eager=True)
