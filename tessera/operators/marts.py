@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cleanse import canonical_gender, month_text, plausible_age, safe_ratio, trim_space
 from tessera.operators.ordering import exact_percentiles, running_sum
+from tessera.session import checkpoint_root
 
 
 def cleanse_shoppers(shoppers: DataFrame) -> DataFrame:
@@ -91,9 +92,10 @@ def pearson(df: DataFrame, x: str, y: str) -> float | None:
 
 def rating_sales_quadrants(psr: DataFrame) -> DataFrame:
     """Four quadrants of rated products split at the median revenue and median rating."""
+    checkpoint_root(psr.sparkSession)
     rated = psr.where(F.col("avg_rating").isNotNull()).select(
         "product_id", "revenue", "avg_rating", F.col("revenue").cast("double").alias("_rev")
-    )
+    ).checkpoint(eager=True)
     (med_rev,), _ = exact_percentiles(rated, "_rev", [0.5], tiebreak=[F.col("product_id")])
     (med_rating,), _ = exact_percentiles(rated, "avg_rating", [0.5], tiebreak=[F.col("product_id")])
     r = pearson(rated, "avg_rating", "_rev")
@@ -139,20 +141,31 @@ def top_k_with_ties(agg: DataFrame, measure: str, k: int) -> DataFrame:
 
 
 def sales_ranking(sales: DataFrame, k: int = 10) -> DataFrame:
-    """Top k stores, locations and products by revenue, with share of total revenue."""
-    total = sales.agg(F.sum("total_price").alias("t")).first()["t"]
-    parts = []
-    for dimension, member in (
-        ("store", F.col("store_id").cast("string")),
-        ("location", F.col("location")),
-        ("product", F.col("product_id").cast("string")),
-    ):
-        agg = sales.groupBy(member.alias("member")).agg(F.sum("total_price").alias("revenue"))
-        ranked = top_k_with_ties(agg, "revenue", k)
-        parts.append(ranked.select(F.lit(dimension).alias("dimension"), "member", "revenue", "rank"))
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Top k stores, locations and products by revenue, with share of total revenue.
+
+    One pass: each sale is exploded into its three (dimension, member) pairs
+    and aggregated with map-side combining; the per-member totals are small
+    and are materialised once for the three top-k selections.
+    """
+    checkpoint_root(sales.sparkSession)
+    pairs = F.explode(F.array(
+        F.struct(F.lit("store").alias("dimension"), F.col("store_id").cast("string").alias("member")),
+        F.struct(F.lit("location").alias("dimension"), F.col("location").alias("member")),
+        F.struct(F.lit("product").alias("dimension"), F.col("product_id").cast("string").alias("member")),
+    ))
+    per_member = (
+        sales.select(pairs.alias("_d"), "total_price")
+        .groupBy(F.col("_d.dimension").alias("dimension"), F.col("_d.member").alias("member"))
+        .agg(F.sum("total_price").alias("revenue"))
+        .checkpoint(eager=True)
+    )
+    total = per_member.where(F.col("dimension") == "store").agg(F.sum("revenue").alias("t")).first()["t"]
+    out = None
+    for dimension in ("store", "location", "product"):
+        ranked = top_k_with_ties(per_member.where(F.col("dimension") == dimension), "revenue", k)
+        out = ranked if out is None else out.unionByName(ranked)
     share = F.try_divide(F.col("revenue").cast("double"), F.lit(float(total) if total is not None else None).cast("double"))
-    return out.withColumn("share", share)
+    return out.select("dimension", "member", "revenue", "rank").withColumn("share", share)
 
 
 def monthly_trend(silver: DataFrame) -> DataFrame:

@@ -130,12 +130,31 @@ def read_table(spark: SparkSession, target: str, *, merge_schema: bool = False)
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(target)
 
 
+def first_lines(spark: SparkSession, files: Sequence[str], limit: int = 1 << 16) -> list[str]:
+    """The first line of each file, read through the Hadoop file system (a few bytes per file, no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        stream = path.getFileSystem(conf).open(path)
+        try:
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"), limit)
+            out.append(reader.readLine() or "")
+        finally:
+            stream.close()
+    return out
+
+
 def csv_header_schema(spark: SparkSession, files: Sequence[str], types: dict[str, str]) -> str:
-    """DDL schema for the union of the headers of ``files``, typed by ``types`` (unknown columns as string)."""
+    """DDL schema for the union of the headers of ``files``, typed by ``types`` (unknown columns as string).
+
+    Files sharing a header are the rule, so distinct headers are few.
+    """
     names: list[str] = []
-    for path in files:
-        for c in spark.read.option("header", "true").csv(path).columns:
-            if c not in names:
+    for header in dict.fromkeys(first_lines(spark, files)):
+        for c in (h.strip().strip('"') for h in header.lstrip("\ufeff").split(",")):
+            if c and c not in names:
                 names.append(c)
     return ", ".join(f"`{c}` {types.get(c, 'string')}" for c in names)
 
