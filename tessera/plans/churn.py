@@ -79,6 +79,7 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def churn_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """Model-ready subscriber rows shared by the churn jobs: dummies, 0/1 churn, clean names, no missing values."""
     return feat.churn_feature_table(Tables(spark, root).subscribers)
 
 
