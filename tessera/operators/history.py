@@ -134,11 +134,17 @@ def _differs(a: Sequence[str], left: str, right: str) -> Column:
     return ~same
 
 
-def restore_rows(log: DataFrame, to_version: int, committed_at, key: str = "entry_id") -> DataFrame:
-    """Change rows of a new RESTORE version whose state equals State(to_version); history is kept."""
+def change_rows(log: DataFrame, target: DataFrame, committed_at, operation: str, key: str = "entry_id") -> DataFrame:
+    """Change rows of a new version that turns the latest state into ``target``.
+
+    Keys whose values differ (NULL equal to NULL) or that are new get their
+    target row; keys absent from ``target`` get a delete row carrying their last
+    state; unchanged keys get no row.  Appending the result to the log makes
+    the new latest state equal ``target``.
+    """
     cols = payload_columns(log, key)
     new_version = latest_version(log) + 1
-    old = state_as_of(log, to_version, key).alias("o")
+    old = target.select(key, *cols).alias("o")
     cur = latest_state(log, key).alias("c")
     both = old.join(cur, F.col(f"o.{key}") == F.col(f"c.{key}"), "full_outer")
     bring_back = both.where(F.col(f"o.{key}").isNotNull() & (F.col(f"c.{key}").isNull() | _differs(cols, "o", "c")))
@@ -150,11 +156,21 @@ def restore_rows(log: DataFrame, to_version: int, committed_at, key: str = "entr
         key, *cols,
         F.lit(new_version).cast("bigint").alias("version"),
         ntz(committed_at).alias("committed_at"),
-        F.lit("RESTORE").alias("operation"),
+        F.lit(operation).alias("operation"),
         "is_delete",
     )
 
 
+def restore_rows(log: DataFrame, to_version: int, committed_at, key: str = "entry_id") -> DataFrame:
+    """Change rows of a new RESTORE version whose state equals State(to_version); history is kept."""
+    return change_rows(log, state_as_of(log, to_version, key), committed_at, "RESTORE", key)
+
+
+def append_version(rows: DataFrame, log_path: str) -> None:
+    """Append change rows of one new version to a stored change log (earlier versions stay readable)."""
+    rows.write.mode("append").parquet(log_path)
+
+
 def recover_rows(log: DataFrame, at, predicate: Column, key: str = "entry_id") -> DataFrame:
     """Rows of the state at time ``at`` matching ``predicate`` whose key is not live now."""
     old = state_at(log, at, key).where(F.coalesce(predicate, F.lit(False)))
@@ -191,6 +207,23 @@ def expire(log: DataFrame, now: dt.datetime, retain: dt.timedelta, key: str = "e
     return kept, purged, oldest
 
 
+def write_expired(kept: DataFrame, oldest_readable: int, target: str) -> None:
+    """Write the kept rows to a new location with the oldest readable version beside them.
+
+    The version is stored in a hidden ``_oldest_version`` folder, which Spark's
+    readers of ``target`` skip.
+    """
+    spark = kept.sparkSession
+    kept.write.mode("errorifexists").parquet(target)
+    spark.createDataFrame([(oldest_readable,)], "oldest_readable bigint").write.mode("errorifexists").parquet(f"{target}/_oldest_version")
+
+
+def read_expired_as_of(spark, target: str, version: int, key: str = "entry_id") -> DataFrame:
+    """State after ``version`` from an expired log; versions before the oldest readable one raise."""
+    oldest = spark.read.parquet(f"{target}/_oldest_version").first()["oldest_readable"]
+    return state_as_of(spark.read.parquet(target), version, key, oldest_readable=oldest)
+
+
 def delete_where(state: DataFrame, predicate: Column) -> DataFrame:
     """Rows where the predicate is false or NULL stay."""
     return state.where(~F.coalesce(predicate, F.lit(False)))
