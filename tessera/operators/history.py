@@ -57,9 +57,21 @@ def version_at(log: DataFrame, ts) -> int:
     return 0 if row is None or row["v"] is None else int(row["v"])
 
 
-def state_at(log: DataFrame, ts, key: str = "entry_id") -> DataFrame:
-    """The table as it stood at time ``ts``; resolve a relative time to an absolute one before calling."""
-    return state_as_of(log, version_at(log, ts), key)
+def resolve_time(at, now: dt.datetime | None = None) -> dt.datetime:
+    """An absolute time; a ``timedelta`` means that long before ``now`` (the current UTC time when not given).
+
+    The relative time is resolved once, before any read, so every part of a
+    query sees the same instant.
+    """
+    if isinstance(at, dt.timedelta):
+        clock = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        return clock - at
+    return at
+
+
+def state_at(log: DataFrame, ts, key: str = "entry_id", now: dt.datetime | None = None) -> DataFrame:
+    """The table as it stood at time ``ts`` (absolute, or a ``timedelta`` before ``now``)."""
+    return state_as_of(log, version_at(log, resolve_time(ts, now)), key)
 
 
 def latest_state(log: DataFrame, key: str = "entry_id") -> DataFrame:

@@ -21,8 +21,11 @@ def ledger_as_of_version(spark: SparkSession, root: str, version: int = 30) -> D
     return history.state_as_of(_log(spark, root), version, KEY)
 
 
-def ledger_as_of_timestamp(spark: SparkSession, root: str, at: dt.datetime = dt.datetime(2025, 3, 20)) -> DataFrame:
-    return history.state_at(_log(spark, root), at, KEY)
+def ledger_as_of_timestamp(
+    spark: SparkSession, root: str, at: dt.datetime | dt.timedelta = dt.datetime(2025, 3, 20), now: dt.datetime | None = None
+) -> DataFrame:
+    """The ledger at time ``at``; a ``timedelta`` reads that long before ``now``."""
+    return history.state_at(_log(spark, root), at, KEY, now=now)
 
 
 def ledger_change_history(spark: SparkSession, root: str) -> DataFrame:

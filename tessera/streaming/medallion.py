@@ -55,15 +55,17 @@ def read_silver(spark: SparkSession, paths: MedallionPaths) -> DataFrame:
     return latest.where(silver_valid()).withColumn("total_price", F.col("total_price").cast("decimal(18,2)")).select(*PURCHASE_COLUMNS)
 
 
-def upsert_silver(spark: SparkSession, batch: DataFrame, paths: MedallionPaths, buckets: int) -> None:
+def upsert_silver(spark: SparkSession, batch: DataFrame, paths: MedallionPaths, buckets: int) -> bool:
+    """Merge a batch's rows into the latest versions of the buckets they touch; False when the batch is empty."""
     rows = batch.select(*PURCHASE_COLUMNS).withColumn(bucketed.BUCKET, bucketed.bucket_of("transaction_id", buckets))
     touched = bucketed.touched_buckets(rows)
     if not touched:
-        return
+        return False
     old = bucketed.read_buckets(spark, paths.silver, touched)
     both = rows if old is None else rows.unionByName(old.select(*rows.columns))
     latest = latest_per_key(both, ["transaction_id"], silver_order())
     bucketed.replace_buckets(spark, latest, paths.silver, touched)
+    return True
 
 
 def recompute_gold(spark: SparkSession, paths: MedallionPaths, products: DataFrame) -> None:
@@ -77,11 +79,8 @@ def load_increment(spark: SparkSession, landing: str, paths: MedallionPaths, pro
     def each(batch: DataFrame, batch_id: int) -> None:
         folder = f"{paths.bronze}/batch={batch_id}"
         batch.write.mode("overwrite").parquet(folder)
-        landed = spark.read.parquet(folder)
-        if landed.limit(1).count() == 0:
-            return
-        upsert_silver(spark, landed, paths, buckets)
-        recompute_gold(spark, paths, products)
+        if upsert_silver(spark, spark.read.parquet(folder), paths, buckets):
+            recompute_gold(spark, paths, products)
 
     stream = (
         spark.readStream.format("csv").schema(CSV_SCHEMA).option("header", "true").option("pathGlobFilter", "*.csv").load(landing)

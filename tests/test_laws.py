@@ -147,3 +147,11 @@ def test_fail_rule_raises_before_write(spark, scratch_dir):
 def test_row_ids_are_a_permutation(spark):
     ids = [r["row_id"] for r in retail.row_ids(spark, data_root("odd")).select("row_id").collect()]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_relative_time_resolves_once(spark):
+    root = data_root("odd")
+    now = dt.datetime(2025, 3, 21)
+    rel = ledger.ledger_as_of_timestamp(spark, root, at=dt.timedelta(days=1), now=now)
+    absolute = ledger.ledger_as_of_timestamp(spark, root, at=dt.datetime(2025, 3, 20))
+    assert _bag(rel) == _bag(absolute)
