@@ -22,7 +22,7 @@ PROFILE_EXTRA = ["Name", "AccountCreation", "email", "Age"]
 
 
 def join_subscribers(subscribers: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Contracts joined to profiles on customerID (exact match); unmatched rows on either side drop out."""
+    """Subscriber contract extract joined to profiles on customerID (exact match); unmatched rows on either side drop out."""
     return subscribers.join(profiles, KEY, "inner")
 
 

@@ -82,7 +82,7 @@ def test_scd2_current_rows_equal_scd1_and_intervals_do_not_overlap(spark):
             assert b is not None and b <= c
 
 
-# Made-up change events for the CDC contract: late events, NULL overwrites, deletes and replays.
+# Made-up change events covering the CDC rules: late events, NULL overwrites, deletes and replays.
 FEED = [
     ("a", "01-01-2025 00:00:01", "APPEND", "a1", "f1"),
     ("a", "01-01-2025 00:00:05", "UPDATE", None, "f1"),
