@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,13 +33,16 @@ def range_layout(df: DataFrame, order: Sequence[Column], partitions: int | None
     """
     checkpoint_root(df.sparkSession)
     n = _partitions(df, partitions)
-    laid = (
+    staged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Persisting first lets the checkpoint write the sorted partitions without sorting them a second time.
+    laid = staged.checkpoint(eager=True)
+    staged.unpersist()
     counts = laid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     counts = counts.withColumn(
         "_before",
