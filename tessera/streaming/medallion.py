@@ -19,7 +19,6 @@ from tessera.operators import marts
 from tessera.operators.keyed import latest_per_key
 from tessera.operators.purchases import PURCHASE_COLUMNS, silver_order, silver_valid
 from tessera.streaming import bucketed
-from tessera.streaming.ingest import csv_header_schema
 
 CSV_TYPES = {
     "transaction_id": "bigint", "customer_id": "bigint", "product_id": "bigint", "store_id": "bigint",
@@ -101,5 +100,3 @@ def read_gold(spark: SparkSession, paths: MedallionPaths) -> DataFrame:
 def read_bronze(spark: SparkSession, paths: MedallionPaths) -> DataFrame:
     return spark.read.parquet(paths.bronze).select(*PURCHASE_COLUMNS)
 
-
-__all__ = ["MedallionPaths", "load_increment", "read_gold", "read_bronze", "read_silver", "csv_header_schema"]
