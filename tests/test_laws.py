@@ -155,3 +155,14 @@ def test_relative_time_resolves_once(spark):
     rel = ledger.ledger_as_of_timestamp(spark, root, at=dt.timedelta(days=1), now=now)
     absolute = ledger.ledger_as_of_timestamp(spark, root, at=dt.datetime(2025, 3, 20))
     assert _bag(rel) == _bag(absolute)
+
+
+def test_failed_update_leaves_clean_table_unchanged(spark, scratch_dir):
+    from tessera.plans import clickstream
+
+    target = scratch_dir + "/clean"
+    earlier = spark.createDataFrame([("Page", 3, "Ref")], "current_page_title string, click_count int, previous_page_title string")
+    earlier.write.parquet(target)
+    with pytest.raises(quality.ExpectationFailed):
+        clickstream.update_clean_table(spark, data_root("odd"), target)
+    assert _bag(spark.read.parquet(target)) == _bag(earlier)
