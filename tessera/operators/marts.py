@@ -276,7 +276,9 @@ def seasonality(silver: DataFrame) -> DataFrame:
         )
         parts.append(filled)
     both = parts[0].unionByName(parts[1])
-    mean = F.avg(F.col("revenue").cast("double")).over(Window.partitionBy("unit"))
+    # The mean is taken from the exact decimal total, so the index does not depend on summation order.
+    by_unit = Window.partitionBy("unit")
+    mean = F.sum("revenue").over(by_unit).cast("double") / F.count(F.lit(1)).over(by_unit).cast("double")
     return both.withColumn("index", F.try_divide(F.col("revenue").cast("double"), mean))
 
 

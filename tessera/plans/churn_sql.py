@@ -100,11 +100,13 @@ FROM c
 """
 
 ROC_AUC = _FEATURE_ROWS + """
-, s AS (SELECT churn, monthlyCharges / (tenure + 1) AS score FROM f),
-  r AS (SELECT churn, rank() OVER (ORDER BY score) + (count(*) OVER (PARTITION BY score) - 1) / 2.0 AS ar FROM s),
-  a AS (SELECT count(*) FILTER (WHERE churn = 1) AS p, count(*) FILTER (WHERE churn = 0) AS n,
-               sum(CASE WHEN churn = 1 THEN ar END) AS rs FROM r)
-SELECT CASE WHEN p > 0 AND n > 0 THEN (rs - p * (p + 1) / 2.0) / (CAST(p AS DOUBLE) * n) END AS auc,
-       p AS positives, n AS negatives
+, s AS (SELECT monthlyCharges / (tenure + 1) AS score,
+               count(*) FILTER (WHERE churn = 1) AS pos, count(*) FILTER (WHERE churn = 0) AS neg
+        FROM f GROUP BY 1),
+  c AS (SELECT pos, neg, sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS neg_upto FROM s),
+  a AS (SELECT sum(CAST(pos AS DOUBLE) * (CAST(neg_upto - neg AS DOUBLE) + CAST(neg AS DOUBLE) / 2)) AS num,
+               CAST(sum(pos) AS BIGINT) AS p, CAST(sum(neg) AS BIGINT) AS n FROM c)
+SELECT CASE WHEN p > 0 AND n > 0 THEN num / (CAST(p AS DOUBLE) * CAST(n AS DOUBLE)) END AS auc,
+       coalesce(p, 0) AS positives, coalesce(n, 0) AS negatives
 FROM a
 """

@@ -160,7 +160,8 @@ SEASONALITY = _WITH_SILVER + """
           UNION ALL SELECT 'month', month(transaction_date), sum(total_price) FROM silver GROUP BY 2),
   filled AS (SELECT spine.unit, CAST(spine.bucket AS INTEGER) AS bucket, CAST(coalesce(agg.rev, 0) AS DECIMAL(28,2)) AS revenue
              FROM spine LEFT JOIN agg ON spine.unit = agg.unit AND spine.bucket = agg.bucket)
-SELECT unit, bucket, revenue, CAST(revenue AS DOUBLE) / avg(CAST(revenue AS DOUBLE)) OVER (PARTITION BY unit) AS index
+SELECT unit, bucket, revenue,
+       CAST(revenue AS DOUBLE) / (CAST(sum(revenue) OVER (PARTITION BY unit) AS DOUBLE) / count(*) OVER (PARTITION BY unit)) AS index
 FROM filled
 """
 
