@@ -157,7 +157,10 @@ def exact_top_k(vectors: DataFrame, key: str, vec: str, *, k: int = 5, block_row
     good = valid_vectors(vectors, key, vec)
     per_dim = {r["_dim"]: r["n"] for r in good.groupBy("_dim").agg(F.count(F.lit(1)).alias("n")).collect()}
     spark = vectors.sparkSession
-    blocks = spark.createDataFrame([(d, _block_rows(n, block_rows)) for d, n in per_dim.items()] or [(0, 1)], "_dim int, _nb int")
+    # At least enough blocks that the block pairs keep every core busy.
+    floor_blocks = math.ceil(math.sqrt(spark.sparkContext.defaultParallelism))
+    sizes = [(d, max(_block_rows(n, block_rows), min(floor_blocks, n))) for d, n in per_dim.items()]
+    blocks = spark.createDataFrame(sizes or [(0, 1)], "_dim int, _nb int")
     tagged = good.join(F.broadcast(blocks), "_dim").withColumn("_b", F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int"))
     queries = tagged.select("_id", "_v", "_dim", F.col("_b").alias("_qb"), F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_cb"))
     cands = tagged.select("_id", "_v", "_dim", F.col("_b").alias("_cb"), F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_qb"))
