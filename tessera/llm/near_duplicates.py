@@ -28,6 +28,8 @@ BAND = 8
 #: The registers of each band: two different groupings of all registers.  At a similarity of 0.85 a pair agrees in a
 #: band with probability 0.3, so that all 32 bands miss it about once in 100,000 times.
 BANDS = np.concatenate([np.arange(REGISTERS), np.random.default_rng(11).permutation(REGISTERS)]).reshape(-1, BAND)
+#: Texts that one task compares with as many others.
+BLOCK = 1000
 _SEEDS = np.random.default_rng(7).integers(0, 1 << 32, (2, REGISTERS), dtype=np.uint64).astype(np.uint32)
 _FACTORS, _SHIFTS = _SEEDS[0] | np.uint32(1), _SEEDS[1]
 
@@ -104,6 +106,32 @@ def _confirmed(width: int, percent: int):
     return run
 
 
+def _links_between(width: int, percent: int):
+    """Compare every text of one block with every text of another; for each, one link into every other group."""
+
+    def run(apart: pa.Table, rest: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(rest["text_y"], width))
+        sizes = np.array([len(s) for s in sets])
+        ids, groups = rest["id_y"].to_numpy(), rest["group_y"].to_numpy()
+        hashes = np.concatenate([np.zeros(0, np.uint64), *sets])
+        order = np.argsort(hashes, kind="stable")
+        hashes, owners = hashes[order], np.repeat(np.arange(len(sets)), sizes)[order]
+        a, b = [], []
+        for x, group, own in zip(apart["id"].to_pylist(), apart["group"].to_pylist(), shingle_sets(apart["text"], width), strict=True):
+            first = np.searchsorted(hashes, own)
+            counts = np.searchsorted(hashes, own, "right") - first
+            # The places of all occurrences of the text's shingles, range after range.
+            places = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+            both = np.bincount(owners[places], minlength=len(sets))
+            linked = np.flatnonzero((both > 0) & (100 * both >= percent * (sizes + len(own) - both)) & (groups != group))
+            linked = linked[np.unique(groups[linked], return_index=True)[1]]
+            a += [x] * len(linked)
+            b += ids[linked].tolist()
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
 def near_duplicates(
     docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -117,8 +145,8 @@ def near_duplicates(
     takes the component of its copies; it is kept only if none of them has an id.  Other columns are not read.
 
     Equal sets are merged before the search, so a large group of copies costs one row for each map task.  In a bucket of
-    equal bands, every member is compared with the smallest one, and then only members that are still in another
-    component than the smallest one are compared with the rest.
+    equal bands, every member is compared with the most typical one, and then only members that are still in another
+    component than that one are compared with the rest.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     found = cut(texts.mapInArrow(_sketches(width), "id long, n long, mark_a long, mark_b long, bands array<long>"))
@@ -129,9 +157,14 @@ def near_duplicates(
     distinct = sets.where("first is not null").select(F.col("first").alias("id"), "n", "bands")
 
     banded = distinct.select("id", F.posexplode("bands").alias("band", "value"))
-    shared = banded.groupBy("band", "value").agg(F.min("id").alias("centre"), F.max("id").alias("last")).where("centre < last")
-    members = cut(banded.join(shared.drop("last"), ["band", "value"]).select(F.xxhash64("band", "value").alias("bucket"), "id", "centre"))
-    wanted = cut(members.select("id").distinct())
+    shared = banded.groupBy("band", "value").agg(F.count("*").alias("others")).where("others > 1")
+    members = cut(banded.join(shared, ["band", "value"]).select(F.xxhash64("band", "value").alias("bucket"), "id", "others"))
+    # The text that most others agree with is the least changed of its copies: the best one to compare them with.
+    wanted = cut(members.groupBy("id").agg(F.sum("others").alias("agreed")))
+    members = members.drop("others").join(small(wanted), "id")
+    centres = members.groupBy("bucket").agg(F.max(F.struct("agreed", "id")).alias("most")).select("bucket", F.col("most.id").alias("centre"))
+    members = cut(members.drop("agreed").join(centres, "bucket"))
+    wanted = wanted.select("id")
     bodies = cut(texts.join(small(wanted), "id"))
     sketches = cut(distinct.join(small(wanted), "id"))
 
@@ -144,14 +177,23 @@ def near_duplicates(
         with_texts = likely.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
         return cut(with_texts.mapInArrow(_confirmed(width, percent), "a long, b long").distinct())
 
-    near = links(members.where("id <> centre").select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct())
+    near = links(members.where("id <> centre").select(F.least("centre", "id").alias("a"), F.greatest("centre", "id").alias("b")).distinct())
     groups = connected_components(near)
 
-    own = members.join(groups.toDF("id", "group"), "id", "left").join(groups.toDF("centre", "main"), "centre", "left")
-    own = cut(own.select("bucket", "id", "centre", F.coalesce("group", "id").alias("group"), F.coalesce("main", "centre").alias("main")))
-    apart = own.where("group <> main").select("bucket", F.col("id").alias("x"), F.col("group").alias("group_x"))
-    rest = apart.join(own.where("id <> centre"), "bucket").where("group <> group_x")
-    further = links(rest.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct())
+    # Members that are still apart from their centre's group are compared with all that have the same centre, in blocks.
+    own = members.select("centre", "id").distinct()
+    own = own.join(groups.toDF("id", "group"), "id", "left").join(groups.toDF("centre", "main"), "centre", "left")
+    own = cut(own.select("centre", "id", F.coalesce("group", "id").alias("group"), F.coalesce("main", "centre").alias("main")))
+    blocks = own.groupBy("centre").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("all"), F.ceil(F.count_if(F.expr("group <> main")) / BLOCK).cast("int").alias("apart")
+    )
+    own = own.join(small(cut(blocks.where("apart > 0"))), "centre").join(bodies, "id")
+    block = lambda count: F.pmod(F.xxhash64("id"), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    apart = own.where("group <> main").select("centre", "id", "group", "text", block("apart").alias("x"), every("all").alias("y"))
+    rest = own.select("centre", "id", "group", "text", every("apart"), block("all")).toDF("centre_y", "id_y", "group_y", "text_y", "x_y", "y_y")
+    pairs = apart.groupBy("centre", "x", "y").cogroup(rest.groupBy("centre_y", "x_y", "y_y"))
+    further = cut(pairs.applyInArrow(_links_between(width, percent), "a long, b long"))
     if not further.isEmpty():
         groups = connected_components(near.union(further))
 
