@@ -62,7 +62,7 @@ def benchmark_overlaps(
 
     texts = docs.select(F.col(id_column).alias("id"), words(F.col(text_column)).alias("words"))
     seeds = texts.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")).select("id", F.inline(_seeds("hashes", STRIDE)))
-    met = seeds.join(small(wanted), "seed").select("id", F.inline("places").alias("item_id", "place"), "at")
+    met = seeds.join(small(wanted, lists="places"), "seed").select("id", F.inline("places").alias("item_id", "place"), "at")
     lines = met.select("id", "item_id", (F.col("at") - F.col("place")).alias("start")).distinct()
 
     short = cut(items.where(F.size("item") < SPAN))
@@ -72,7 +72,7 @@ def benchmark_overlaps(
 
     # The texts that were met are read again; the words of an item are compared with those that stand in line with them.
     named = texts.select(F.col("id").alias("own"), "words")
-    lined = named.join(small(lines), F.col("own").eqNullSafe(F.col("id"))).join(small(items), "item_id")
+    lined = named.join(small(lines), F.col("own").eqNullSafe(F.col("id"))).join(small(items, lists="item"), "item_id")
     here = F.slice("words", F.greatest("start", F.lit(0)) + 1, F.size("item") + F.least("start", F.lit(0)))
     there = F.slice("item", F.greatest(-F.col("start"), F.lit(0)) + 1, F.size("item"))
     same = F.size(F.filter(F.zip_with(here, there, lambda x, y: F.coalesce(x == y, F.lit(False))), lambda x: x))

@@ -20,12 +20,14 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small(df: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
+def small(df: DataFrame, rows: int = BROADCAST_ROWS, *, lists: str | None = None) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``rows`` narrow rows, else unchanged for a shuffled join.
 
-    ``df`` is counted, so it should be a stored table.
+    With ``lists``, the values in that array column are counted, too.  ``df`` should be a stored table.
     """
-    return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+    if df.limit(rows + 1).count() > rows:
+        return df
+    return df if lists and (df.agg(F.sum(F.size(lists))).first()[0] or 0) > rows else F.broadcast(df)
 
 
 def fresh(df: DataFrame, name: str) -> str:

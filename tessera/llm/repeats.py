@@ -108,7 +108,7 @@ def repeated_spans(texts: DataFrame, length: int = 400) -> DataFrame:
     found, open_ = None, None
     for run in RUNS:
         run = int(run * length) if run < 1 else run
-        given = texts if open_ is None else texts.join(small(open_), "key")
+        given = texts if open_ is None else texts.join(small(open_, lists="runs"), "key")
         pieces = given.mapInArrow(
             _sorted_runs(length, run, open_ is not None), "key long, core long, whole long, first long, last long, sample long"
         )
@@ -142,9 +142,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, *, text_column: str = "te
     key, spans = fresh(docs, "key"), fresh(docs, "spans")
     texts = docs.where(F.octet_length(text_column) >= length).select(F.xxhash64(text_column).alias("key"), F.col(text_column).alias("text"))
     found = repeated_spans(texts, length)
-    narrow = (found.agg(F.sum(F.size("spans"))).first()[0] or 0) <= 2_000_000
-    found = found.toDF(key, spans)
-    joined = docs.withColumn(key, F.xxhash64(text_column)).join(F.broadcast(found) if narrow else found, key, "left").drop(key)
+    found = small(found.toDF(key, spans), lists=spans)
+    joined = docs.withColumn(key, F.xxhash64(text_column)).join(found, key, "left").drop(key)
     body = F.coalesce(F.encode(text_column, "UTF-8"), F.lit(b""))
     gone = F.coalesce(spans, F.array().cast("array<long>"))
     # The kept parts lie between the end of one span and the start of the next.
