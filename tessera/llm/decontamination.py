@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import cut, fresh, small
+from tessera.llm.frames import cut, fresh, small, split_words
 from tessera.sources.tables import read_table
 
 #: Places of the words that count, from the start of a window.  Each mask ignores other places.
@@ -23,9 +23,8 @@ STRIDE = 4
 
 
 def words(text: Column) -> Column:
-    """Lower-case words of a text, parted by white space, without punctuation at their ends; never NULL."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[.,;:!?()\"]", "")
-    return F.filter(F.split(plain, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    """Lower-case words of a text, parted by white space and punctuation; never NULL."""
+    return split_words(F.lower(F.coalesce(text, F.lit(""))), also='.,;:!?()"')
 
 
 def _seeds(hashes: str, step: int, span: int = SPAN) -> Column:
@@ -71,8 +70,9 @@ def benchmark_overlaps(
     lines = cut(lines)
 
     # The texts that were met are read again; the words of an item are compared with those that stand in line with them.
-    named = texts.select(F.col("id").alias("own"), "words")
-    lined = named.join(small(lines), F.col("own").eqNullSafe(F.col("id"))).join(small(items, lists="item"), "item_id")
+    named = docs.select(F.col(id_column).alias("own"), F.col(text_column).alias("text"))
+    lined = named.join(small(lines), F.col("own").eqNullSafe(F.col("id"))).withColumn("words", words(F.col("text")))
+    lined = lined.join(small(items, lists="item"), "item_id")
     here = F.slice("words", F.greatest("start", F.lit(0)) + 1, F.size("item") + F.least("start", F.lit(0)))
     there = F.slice("item", F.greatest(-F.col("start"), F.lit(0)) + 1, F.size("item"))
     same = F.size(F.filter(F.zip_with(here, there, lambda x, y: F.coalesce(x == y, F.lit(False))), lambda x: x))

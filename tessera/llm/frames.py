@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
@@ -36,3 +36,13 @@ def fresh(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def split_words(text: Column, also: str = "") -> Column:
+    """The words of a text, parted by ASCII white space and the characters in ``also``.
+
+    Replacing single characters and splitting at blanks is several times faster than a regular expression.
+    """
+    for c in "\t\n\x0b\f\r" + also:
+        text = F.replace(text, F.lit(c), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_table
@@ -45,11 +45,13 @@ TEMPLATES = {
 }
 
 
-def bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words: runs of letters and digits, in lower case."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(F.slice(pairs, 1, F.greatest(F.size(words) - 1, F.lit(0))))
+def with_bigrams(texts: DataFrame, text: str, name: str) -> DataFrame:
+    """Add hashes of the distinct pairs of neighbouring words: runs of letters and digits, in lower case."""
+    # The words are a column of their own, as an expression that is used several times would be computed several times.
+    words = texts.withColumn("words", F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""))
+    after = F.slice("words", 2, F.greatest(F.size("words"), F.lit(1)))
+    pairs = F.zip_with("words", after, lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    return words.withColumn(name, F.array_distinct(F.array_compact(pairs))).drop("words")
 
 
 def licence_notices(
@@ -70,7 +72,7 @@ def licence_notices(
     """
     spark = docs.sparkSession
     known = spark.createDataFrame([(k, t) for k, texts in templates.items() for t in texts], "licence string, template string")
-    known = known.select("licence", bigrams(F.col("template")).alias("wanted")).where(F.size("wanted") > 0)
+    known = with_bigrams(known, "template", "wanted").select("licence", "wanted").where(F.size("wanted") > 0)
     # Sizes that can reach the limit, from b * least / (2 - least) to b * (2 - least) / least.
     low, high = F.ceil(F.size("wanted") * (least / (2 - least)) - 1e-9), F.floor(F.size("wanted") * ((2 - least) / least) + 1e-9)
     known = known.withColumn("n", F.explode(F.sequence(low.cast("int"), high.cast("int"))))
@@ -78,7 +80,7 @@ def licence_notices(
     text = F.col(text_column)
     blocks = F.filter(F.split(text, r"\n\s*\n"), lambda p: F.contains(F.trim(p), F.lit("\n")))
     passages = docs.select(F.col(id_column).alias("id"), F.explode(F.array_distinct(F.concat(F.split(text, "\n"), blocks))).alias("notice"))
-    sized = passages.withColumn("own", bigrams(F.col("notice"))).withColumn("n", F.size("own"))
+    sized = with_bigrams(passages, "notice", "own").withColumn("n", F.size("own"))
     # The templates are a constant of this module or of the caller's code, so they fit every executor.
     met = sized.join(F.broadcast(known), "n")
     met = met.withColumn("dice", 2 * F.size(F.array_intersect("own", "wanted")) / (F.size("own") + F.size("wanted")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.frames import cut, fresh, small
+from tessera.llm.frames import cut, fresh, small, split_words
 from tessera.sources.tables import read_table
 
 #: Places of a source that the fractional repetition is measured in before single documents are compared.
@@ -56,7 +56,7 @@ def mix_sources(
     are replaced; an empty table gives no rows.
     """
     docs = docs.drop("size", "source_size", "target", "copies")
-    size = F.coalesce(F.regexp_count(text_column, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    size = F.greatest(F.size(split_words(F.col(text_column))), F.lit(0)).cast("long")
     luck = F.xxhash64(F.lit(seed), F.col(id_column), F.xxhash64(text_column))
     names = {n: fresh(docs, n) for n in ("luck", "key", "whole", "limit")}
     key, lucky = names["key"], names["luck"]

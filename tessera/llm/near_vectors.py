@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,15 +130,27 @@ def _count_links(least: float):
     return task
 
 
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors of length 1; rows that are zero or not finite are left out."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        vectors = batch.column(1)
+        sizes = np.asarray(pc.list_value_length(vectors)).astype(np.int64)
+        values, starts = np.array(vectors.flatten(), float), np.append(0, np.cumsum(sizes))
+        # Scaled by the largest component first, so that squares neither overflow nor vanish.
+        top = np.maximum.reduceat(np.abs(values), starts[:-1])
+        sound = np.isfinite(top) & (top > 0)
+        values /= np.repeat(np.where(sound, top, 1), sizes)
+        values /= np.repeat(np.sqrt(np.where(sound, np.add.reduceat(values * values, starts[:-1]), 1)), sizes)
+        units = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(values))
+        yield pa.RecordBatch.from_arrays([batch.column(0), units], names=["id", "vector"]).filter(pa.array(sound))
+
+
 def unit_vectors(table: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """``id`` and ``vector`` (doubles, length 1) of the rows whose vector is whole, finite and not zero."""
     given = table.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).cast("array<double>").alias("v"))
-    sound = given.where(F.size("v") > 0).where(F.forall("v", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
-    # Scaled by the largest component first, so that squares neither overflow nor vanish.
-    sound = sound.withColumn("top", F.array_max(F.transform("v", F.abs))).where("top > 0")
-    sound = sound.withColumn("v", F.transform("v", lambda x: x / F.col("top")))
-    length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
-    return sound.withColumn("length", length).select("id", F.transform("v", lambda x: x / F.col("length")).alias("vector"))
+    return given.where((F.size("v") > 0) & ~F.exists("v", F.isnull)).mapInArrow(_units, "id long, vector array<double>")
 
 
 def near_vectors(

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,7 +148,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, for_training=None, *, each:
         share = min(max(sizes.get(1, 0) / sum(sizes.values()), 1e-6), 1 - 1e-6) if sizes else 0.5
         return QualityModel(np.zeros(3 * width), np.zeros((2, 2)), 0.0, float(np.log(share / (1 - share))))
     taught = table["lines"].combine_chunks()
-    firsts = np.append(0, np.cumsum(np.asarray(pa.compute.list_value_length(taught)) // (width + 1)))
+    firsts = np.append(0, np.cumsum(np.asarray(pc.list_value_length(taught)) // (width + 1)))
     values = np.asarray(taught.flatten()).reshape(-1, width + 1).astype(float)
     x, lengths = with_neighbours(values[:, :width], firsts), values[:, width]
     classes = np.array([sizes[0] / (y == 0).sum(), sizes[1] / (y == 1).sum()])[y.astype(int)]

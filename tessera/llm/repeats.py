@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def _sorted_runs(length: int, run: int, given: bool):
                 if given:
                     lists = batch.column(2).slice(a, b - a)
                     rows = np.asarray(lists.flatten()).reshape(-1, 3) + np.repeat(
-                        offsets[:-1], np.asarray(pa.compute.list_value_length(lists)) // 3
+                        offsets[:-1], np.asarray(pc.list_value_length(lists)) // 3
                     )[:, None]
                 else:
                     rows = sample_runs(data, offsets, length, run)

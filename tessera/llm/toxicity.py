@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,7 +98,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, for_training=None, *, each:
         share = min(max(sizes.get(1, 0) / max(1, sum(sizes.values())), 1e-6), 1 - 1e-6)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
     grams = table["grams"].combine_chunks()
-    lengths = np.asarray(pa.compute.list_value_length(grams))
+    lengths = np.asarray(pc.list_value_length(grams))
     own, row = np.asarray(grams.flatten()), np.repeat(np.arange(len(y)), lengths)
     classes = np.array([sizes[0] / (y == 0).sum(), sizes[1] / (y == 1).sum()])[y.astype(int)]
     classes /= classes.mean()

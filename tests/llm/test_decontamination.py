@@ -7,7 +7,7 @@ from tests.conftest import data_root
 
 
 def plain(text):
-    return [w for w in "".join(c for c in (text or "").lower() if c not in '.,;:!?()"').encode().decode().split() if w]
+    return "".join(" " if c in '.,;:!?()"' else c for c in (text or "").lower()).split()
 
 
 def overlaps_by_hand(docs, items):
