@@ -76,7 +76,9 @@ def write_compacted(df: DataFrame, partition_col: str, path: str, *, rows_per_fi
     numbered = number_rows(df, order, id_col="_pos")
     starts = numbered.groupBy(partition_col).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("_n"))
     slots = starts.agg(F.sum(F.ceil(F.col("_n") / F.lit(rows_per_file)))).first()[0] or 1
-    with_slot = numbered.join(F.broadcast(starts.select(partition_col, "_start")), partition_col).withColumn(
+    # NULL is a partition value like any other.
+    starts = starts.select(F.col(partition_col).alias("_value"), "_start")
+    with_slot = numbered.join(starts, F.col(partition_col).eqNullSafe(F.col("_value"))).drop("_value").withColumn(
         "_slot", F.floor((F.col("_pos") - F.col("_start")) / F.lit(rows_per_file))
     )
     laid = with_slot.repartition(int(slots), partition_col, "_slot").drop("_pos", "_start", "_slot")

@@ -58,7 +58,8 @@ def replace_buckets(spark: SparkSession, content: DataFrame, path: str, touched:
     rows.select(*schema_cols, BUCKET, MARKER).unionByName(markers).write.mode("errorifexists").parquet(staged)
     (
         spark.read.parquet(staged)
-        .repartition(BUCKET)
+        # Rows of a bucket go together, but a large bucket is split over several tasks and files.
+        .hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)

@@ -58,7 +58,8 @@ def apply_batch(spark: SparkSession, bronze_rows: DataFrame, batch_id: int, path
     clean = cdc.clean_feed(spark.read.parquet(folder).select(*cdc.FEED_COLUMNS))
     clean = clean.withColumn(bucketed.BUCKET, bucketed.bucket_of("id", buckets))
     clean.write.mode("overwrite").partitionBy(bucketed.BUCKET).parquet(f"{paths.log}/batch={batch_id}")
-    touched = bucketed.touched_buckets(spark.read.parquet(f"{paths.log}/batch={batch_id}"))
+    # Asked of the clean rows: a batch without any leaves a folder that can't be read as a table.
+    touched = bucketed.touched_buckets(clean)
     if not touched:
         return
     log = spark.read.parquet(paths.log).where(F.col(bucketed.BUCKET).isin(touched)).drop("batch", bucketed.BUCKET)

@@ -23,10 +23,15 @@ def _qualified_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hpath).toUri().getPath().rstrip("/")
 
 
+def decoded_path() -> Column:
+    """Path of the current file as it was written: ``_metadata`` has it percent-encoded, where a plus sign is a plus sign."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def relative_file_path(spark: SparkSession, landing: str) -> Column:
-    """Path of the current file below ``landing`` (``_metadata.file_path`` with the root removed)."""
+    """Path of the current file below ``landing`` (``_metadata.file_path`` decoded, with the root removed)."""
     pattern = re.escape(_qualified_path(spark, landing)) + r"/(.*)$"
-    return F.regexp_extract(F.col("_metadata.file_path"), pattern, 1)
+    return F.regexp_extract(decoded_path(), pattern, 1)
 
 
 def drain(df: DataFrame, target: str, checkpoint: str, *, max_files: int | None = None) -> None:
@@ -146,17 +151,37 @@ def first_lines(spark: SparkSession, files: Sequence[str], limit: int = 1 << 16)
     return out
 
 
-def csv_header_schema(spark: SparkSession, files: Sequence[str], types: dict[str, str]) -> str:
-    """DDL schema for the union of the headers of ``files``, typed by ``types`` (unknown columns as string).
+def header_columns(header: str) -> list[str]:
+    """Column names of a CSV header line."""
+    return [h.strip().strip('"') for h in header.lstrip("\ufeff").split(",")]
+
 
-    Files sharing a header are the rule, so distinct headers are few.
+def parsed_by_header(lines: DataFrame, headers: dict[str, str], columns: dict[str, str]) -> DataFrame:
+    """Parse CSV lines by the names in their own file's header.
+
+    ``lines`` has ``value`` and ``_metadata``; ``headers`` gives the header line of every file name.  Columns that a file
+    lacks are NULL.  A file that landed after the headers were read fails the run, which leaves it for the next one.
     """
-    names: list[str] = []
-    for header in dict.fromkeys(first_lines(spark, files)):
-        for c in (h.strip().strip('"') for h in header.lstrip("\ufeff").split(",")):
-            if c and c not in names:
-                names.append(c)
-    return ", ".join(f"`{c}` {types.get(c, 'string')}" for c in names)
+    spark = lines.sparkSession
+    known = spark.createDataFrame(list(headers.items()), "_file string, _header string")
+    rows = lines.select("value", decoded_path().alias("_path")).withColumn("_file", F.regexp_extract("_path", "([^/]+)$", 1))
+    rows = rows.join(known, "_file", "left")
+    unknown = F.raise_error(F.concat(F.lit("no header was read for "), F.col("_file"))).cast("string")
+    rows = rows.withColumn("_header", F.coalesce("_header", unknown)).where("value <> _header and value <> ''")
+    parsed = []
+    for header in dict.fromkeys(headers.values()):
+        names = header_columns(header)
+        cells = F.from_csv("value", ", ".join(f"`_{i}` {columns.get(c, 'string')}" for i, c in enumerate(names)))
+        parsed.append((F.col("_header") == header, {c: cells.getField(f"_{i}") for i, c in enumerate(names)}))
+
+    def value(column: str, kind: str) -> Column:
+        found = F.lit(None).cast(kind)
+        for own, cells in parsed:
+            if column in cells:
+                found = F.when(own, cells[column]).otherwise(found)
+        return found.alias(column)
+
+    return rows.select(*[value(c, kind) for c, kind in columns.items()], "_path", "_file")
 
 
 def evolve_and_ingest(
@@ -176,16 +201,15 @@ def evolve_and_ingest(
     runs: the headers of the files landed since the last run are read first,
     new columns are appended, and rows already loaded are never rewritten
     (readers merge the Parquet schemas, so older rows read NULL for new columns).
-    Columns are expected to be appended at the end of a file's header.
+    Columns match by name, wherever they stand in a file's header.
     """
+    headers = dict(zip((f.rsplit("/", 1)[-1] for f in new_files), first_lines(spark, new_files), strict=True))
     names = [c for c in previous_columns if c != file_column]
-    if new_files:
-        header = csv_header_schema(spark, new_files, types)
-        for part in header.split(", "):
-            c = part.split("`")[1]
-            if c not in names:
-                names.append(c)
-    schema = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in names)
-    ingest_csv(spark, landing, target, checkpoint, schema, file_column=file_column)
+    for header in dict.fromkeys(headers.values()):
+        names += [c for c in header_columns(header) if c and c not in names]
+    if not names:
+        return [file_column]
+    lines = spark.readStream.format("text").option("pathGlobFilter", "*.csv").load(landing)
+    rows = parsed_by_header(lines, headers, {c: types.get(c, "string") for c in names})
+    drain(rows.withColumn(file_column, F.col("_file")).drop("_file", "_path"), target, checkpoint)
     return names + [file_column]
-
