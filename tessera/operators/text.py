@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -78,6 +79,29 @@ def rule_model(prompts: list[str]) -> list[str]:
     return [normalize_text(p.rsplit(":", 1)[-1]) for p in prompts]
 
 
+def quoting_model(prompts: list[str]) -> list[str]:
+    """A deterministic local stand-in that answers from the context: the sentence closest to the question, with its source.
+
+    A prompt has passages that begin with ``[source] `` in lines of their own, then a line ``Question: ...``.  Closeness is
+    the number of shared character pairs; the first sentence wins ties.  Without a passage the answer is empty.
+    """
+    answers = []
+    for prompt in prompts:
+        context, _, question = prompt.rpartition("\nQuestion: ")
+        wanted, source, best = set(zip(question, question[1:], strict=False)), "", (0, "")
+        for line in context.splitlines():
+            if found := re.match(r"\[([^\]]+#\d+)\] (.*)", line):
+                source, line = found.groups()
+            # Headings repeat the question's words but say nothing.
+            told = source and not line.lstrip().startswith("#")
+            for sentence in re.findall(r"[^。.!?！？]+[。.!?！？]?", line) if told else ():
+                shared = len(wanted & set(zip(sentence, sentence[1:], strict=False)))
+                if shared > best[0]:
+                    best = shared, f"{sentence.strip()} [{source}]"
+        answers.append(best[1])
+    return answers
+
+
 def ask_model(df: DataFrame, prompt_col: str, model: Model = rule_model, *, store: str | None = None) -> DataFrame:
     """Add ``answer``: the model is called once per distinct prompt, on the executors, in Arrow batches.
 

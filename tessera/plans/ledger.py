@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import history
+from tessera.operators import history, stored
+from tessera.session import work_dir
 from tessera.sources.tables import Tables
 
 KEY = "entry_id"
@@ -80,3 +81,19 @@ def ledger_update_where(spark: SparkSession, root: str, country: str = "JP", fac
     state = history.latest_state(_log(spark, root), KEY)
     raised = F.round(F.col("amount") * F.lit(factor).cast("decimal(2,1)"), 2)
     return history.update_where(state, {"amount": raised}, F.col("country") == F.lit(country))
+
+
+def insert_values(spark: SparkSession, root: str, version: int = 20) -> DataFrame:
+    """Append the entries that came after ``version``, as text, to a stored table of the ledger as it stood then."""
+    log, path = _log(spark, root), work_dir(spark, "ledger-insert")
+    before, latest = history.state_as_of(log, version, KEY), history.latest_state(log, KEY)
+    before.write.parquet(path)
+    added = latest.join(before.select(KEY), KEY, "left_anti").select(*[F.col(c).cast("string") for c in before.columns])
+    return stored.insert_values(added, path)
+
+
+def merge_upsert(spark: SparkSession, root: str, version: int = 20) -> DataFrame:
+    """Upsert the latest ledger into a stored table of the ledger as it stood after ``version``."""
+    log, path = _log(spark, root), work_dir(spark, "ledger-merge")
+    history.state_as_of(log, version, KEY).write.parquet(path)
+    return stored.merge_upsert(history.latest_state(log, KEY), path, [KEY])

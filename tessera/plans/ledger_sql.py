@@ -12,6 +12,18 @@ WHERE r = 1 AND NOT is_delete
 
 LEDGER_AS_OF_VERSION = state_sql("30")
 
+_EARLIER, _LATEST = state_sql("20"), state_sql("SELECT max(version) FROM ledger_changes")
+
+INSERT_VALUES = f"""
+SELECT * FROM ({_EARLIER}) UNION ALL
+SELECT * FROM ({_LATEST}) WHERE entry_id NOT IN (SELECT entry_id FROM ({_EARLIER}))
+"""
+
+MERGE_UPSERT = f"""
+SELECT * FROM ({_LATEST}) UNION ALL
+SELECT * FROM ({_EARLIER}) WHERE entry_id NOT IN (SELECT entry_id FROM ({_LATEST}))
+"""
+
 LEDGER_AS_OF_TIMESTAMP = state_sql(
     "SELECT coalesce(max(version), 0) FROM ledger_changes WHERE committed_at <= TIMESTAMP '2025-03-20 00:00:00'"
 )

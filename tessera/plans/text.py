@@ -54,37 +54,32 @@ def approx_vector_search(spark: SparkSession, root: str, k: int = 5) -> DataFram
     return retrieval.approx_top_k(Tables(spark, root).embeddings, "vec_id", "embedding", k=k)
 
 
-def guide_questions(chunks: DataFrame) -> DataFrame:
-    """Questions asked of the guides: one per distinct section heading ("<heading>について教えてください")."""
-    heads = chunks.where(F.col("heading").isNotNull() & (F.col("heading") != "")).select("heading").distinct()
-    return heads.select(
-        F.xxhash64("heading").alias("question_id"),
-        F.concat(F.col("heading"), F.lit("について教えてください")).alias("question"),
-    )
-
-
-def retrieval_answers(spark: SparkSession, root: str, k: int = 3, model=text.rule_model) -> DataFrame:
+def retrieval_answers(spark: SparkSession, root: str, k: int = 3, model=text.quoting_model) -> DataFrame:
     """Per question: the top k chunks as ordered context and source ids, and the model's answer."""
     checkpoint_root(spark)
     chunks = retrieval.spread(chunk_documents(spark, root), "path", "chunk_no")
+    # Questions name a guide by its title, so a chunk is found by the title and its own text.  Bare headings answer nothing.
+    titles = Tables(spark, root).guide_docs.select("path", F.regexp_extract("text", r"^# *([^\n]*)", 1).alias("title"))
+    chunks = chunks.where(F.trim(F.regexp_replace("text", r"(?m)^#.*$|\s", "")) != "").join(titles, "path")
+    chunks = chunks.withColumn("passage", F.col("text")).withColumn("text", F.concat_ws("\n", "title", "text"))
     chunks = chunks.withColumn("chunk_id", F.xxhash64("path", "chunk_no")).checkpoint(eager=True)
     emb_model = retrieval.char_ngram_model(chunks, dims=1024)
     # Stored vectors: search starts from plain arrays, and the embedding is computed once.
     vectors = retrieval.embed(chunks, emb_model).select("chunk_id", "embedding").checkpoint(eager=True)
-    asked = guide_questions(chunks).withColumnRenamed("question", "text")
+    asked = Tables(spark, root).guide_questions.where("question is not null").withColumnRenamed("question", "text")
     questions = retrieval.embed(asked, emb_model).withColumnRenamed("text", "question").checkpoint(eager=True)
     hits = retrieval.top_k_against(questions, "question_id", vectors, "chunk_id", "embedding", k=k)
-    ctx = hits.join(chunks.select("chunk_id", "path", "chunk_no", "text"), hits.vec_id == chunks.chunk_id)
+    ctx = hits.join(chunks.select("chunk_id", "path", "chunk_no", F.col("passage").alias("text")), hits.vec_id == chunks.chunk_id)
     grouped = ctx.groupBy("query_id").agg(
         F.sort_array(F.collect_list(F.struct("rank", "text", F.concat_ws("#", "path", F.col("chunk_no").cast("string")).alias("src")))).alias("_hits")
     )
     packed = grouped.select(
         F.col("query_id").alias("question_id"),
-        F.array_join(F.col("_hits.text"), "\n---\n").alias("context"),
+        F.array_join(F.transform("_hits", lambda h: F.concat(F.lit("["), h.src, F.lit("] "), h.text)), "\n---\n").alias("context"),
         F.col("_hits.src").alias("sources"),
     )
     prompts = questions.select("question_id", "question").join(packed, "question_id").withColumn(
-        "prompt", F.concat(F.lit("Context:\n"), F.col("context"), F.lit("\nQuestion:"), F.col("question"))
+        "prompt", F.concat(F.lit("Context:\n"), F.col("context"), F.lit("\nQuestion: "), F.col("question"))
     )
     answered = text.ask_model(prompts, "prompt", model)
     return answered.select("question_id", "question", "context", "sources", "answer")
