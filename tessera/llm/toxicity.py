@@ -20,7 +20,7 @@ from tessera.sources.tables import read_table
 LENGTHS = (5, 8)
 FEATURE_BITS = 21
 #: Labelled texts of either class that a model is fitted on at most.
-SAMPLE = 1500
+SAMPLE = 1000
 #: Strength of the penalty on squared weights.
 RIDGE = 0.5
 #: Letters in lower case; everything else in ASCII is a blank, so that punctuation doesn't hide a word.
@@ -99,14 +99,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, for_training=None, *, each:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
     grams = table["grams"].combine_chunks()
     lengths = np.asarray(pc.list_value_length(grams))
-    own, row = np.asarray(grams.flatten()), np.repeat(np.arange(len(y)), lengths)
+    own, starts = np.asarray(grams.flatten()), np.append(0, np.cumsum(lengths))
     classes = np.array([sizes[0] / (y == 0).sum(), sizes[1] / (y == 1).sum()])[y.astype(int)]
     classes /= classes.mean()
 
     def fit(keep: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-        used = keep[own]
+        used = np.flatnonzero(keep[own])
         names, place = np.unique(own[used], return_inverse=True)
-        rows = row[used]
+        rows = np.searchsorted(starts, used, "right") - 1
         toxic = np.bincount(place, y[rows], len(names))
         clean = np.bincount(place, 1 - y[rows], len(names))
         ratio = np.log((toxic + 1) / (y.sum() + 2)) - np.log((clean + 1) / ((1 - y).sum() + 2))
@@ -122,7 +122,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, for_training=None, *, each:
 
     # N-grams in fewer than three texts, or about as frequent in both classes, can't tell the classes apart.
     size = 1 << FEATURE_BITS
-    toxic, often = np.bincount(own, y[row], size), np.bincount(own, minlength=size)
+    toxic, often = np.bincount(own[np.repeat(y == 1, lengths)], minlength=size), np.bincount(own, minlength=size)
     lift = np.log((toxic + 1) / (y.sum() + 2)) - np.log((often - toxic + 1) / ((1 - y).sum() + 2))
     names, weights, _ = fit((often >= 3) & (np.abs(lift) >= 1))
     keep = np.zeros(1 << FEATURE_BITS, bool)
