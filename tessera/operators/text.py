@@ -88,7 +88,7 @@ def quoting_model(prompts: list[str]) -> list[str]:
     answers = []
     for prompt in prompts:
         context, _, question = prompt.rpartition("\nQuestion: ")
-        wanted, source, best = set(zip(question, question[1:], strict=False)), "", (0, "")
+        wanted, source, best = set(zip(question, question[1:], strict=False)), "", (-1, "")
         for line in context.splitlines():
             if found := re.match(r"\[([^\]]+#\d+)\] (.*)", line):
                 source, line = found.groups()
