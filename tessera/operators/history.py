@@ -178,6 +178,34 @@ def restore_rows(log: DataFrame, to_version: int, committed_at, key: str = "entr
     return change_rows(log, state_as_of(log, to_version, key), committed_at, "RESTORE", key)
 
 
+def restore_effect(old: DataFrame, latest: DataFrame, key: str = "entry_id", group: str = "category", amount: str = "amount") -> DataFrame:
+    """Per ``group``, what replacing ``latest`` by ``old`` does: rows restored, changed and removed, and the total before and after.
+
+    A row counts under the group that it has in its own state; restored and changed rows count under the old one.
+    """
+    both = old.alias("o").join(latest.alias("c"), F.col(f"o.{key}") == F.col(f"c.{key}"), "full_outer")
+    is_old, is_new = F.col(f"o.{key}").isNotNull(), F.col(f"c.{key}").isNotNull()
+    changed = is_old & is_new & _differs([c for c in old.columns if c != key], "o", "c")
+    none = F.lit(None).cast(old.schema[amount].dataType)
+
+    def side(there: Column, name: str, restored: Column, changed: Column, removed: Column, before: Column, after: Column) -> Column:
+        return F.when(there, F.struct(
+            F.col(f"{name}.{group}").alias(group), restored.alias("restored"), changed.alias("changed"), removed.alias("removed"),
+            before.alias("before"), after.alias("after"),
+        ))
+
+    no = F.lit(False)
+    sides = F.array_compact(F.array(
+        side(is_old, "o", ~is_new, changed, no, none, F.col(f"o.{amount}")),
+        side(is_new, "c", no, no, ~is_old, F.col(f"c.{amount}"), none),
+    ))
+    return both.select(F.inline(sides)).groupBy(group).agg(
+        *[F.count_if(c).alias(c) for c in ("restored", "changed", "removed")],
+        F.sum("before").cast("decimal(20,2)").alias("amount_before"),
+        F.sum("after").cast("decimal(20,2)").alias("amount_after"),
+    )
+
+
 def append_version(rows: DataFrame, log_path: str) -> None:
     """Append change rows of one new version to a stored change log (earlier versions stay readable)."""
     rows.write.mode("append").parquet(log_path)

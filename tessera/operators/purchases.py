@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.cleanse import file_date
 from tessera.operators.keyed import latest_per_key
+from tessera.operators.ordering import exact_percentiles
 from tessera.operators.quality import Rule, passes
 
 PURCHASE_COLUMNS = [
@@ -76,6 +77,32 @@ def silver_purchases(purchases: DataFrame) -> DataFrame:
     return latest.where(silver_valid()).withColumn("total_price", F.col("total_price").cast("decimal(18,2)"))
 
 
+def drop_price_outliers(silver: DataFrame, reach: float = 1.5) -> DataFrame:
+    """Silver rows whose price lies within ``reach`` interquartile ranges of the quartiles.  ``silver`` is read twice."""
+    (q1, q3), n = exact_percentiles(silver, "total_price", [0.25, 0.75], tiebreak=[F.col("transaction_id")])
+    if n == 0:
+        return silver
+    spread = reach * (q3 - q1)
+    return silver.where(F.col("total_price").cast("double").between(q1 - spread, q3 + spread))
+
+
+def rollback_changes(purchases: DataFrame, taken: Column) -> DataFrame:
+    """Transactions whose silver row changes when the ``taken`` rows are treated as never landed.
+
+    ``change`` is removed, restored or reverted; the other columns are the row that remains, or the removed one.  Only
+    transactions with a taken row can change, so no others are compared.
+    """
+    touched = purchases.where(taken).select("transaction_id").distinct()
+    rows = purchases.join(touched, "transaction_id", "left_semi")
+    before = silver_purchases(rows).select("transaction_id", F.struct(*PURCHASE_COLUMNS).alias("_before"))
+    after = silver_purchases(rows.where(~passes(taken))).select("transaction_id", F.struct(*PURCHASE_COLUMNS).alias("_after"))
+    both = before.join(after, "transaction_id", "full_outer").where(~F.col("_before").eqNullSafe(F.col("_after")))
+    change = F.when(F.col("_after").isNull(), "removed").when(F.col("_before").isNull(), "restored").otherwise("reverted")
+    return both.select(change.alias("change"), F.coalesce("_after", "_before").alias("_row")).select(
+        "_row.transaction_id", "change", *[f"_row.{c}" for c in PURCHASE_COLUMNS[1:]]
+    )
+
+
 def reconcile_loads(purchases: DataFrame, silver: DataFrame) -> DataFrame:
     """Per landed file: landed, silver, invalid, superseded and unexplained row counts.
 

@@ -46,10 +46,13 @@ def with_failed_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df.withColumn("failed_rules", failed).withColumn("valid", F.size("failed_rules") == 0)
 
 
-def split_valid(df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, DataFrame]:
-    """(good, bad): the two partition the input; bad rows carry the names of the rules they failed."""
-    flagged = with_failed_rules(df, rules)
-    return flagged.where("valid"), flagged.where("not valid")
+def write_split(flagged: DataFrame, path: str) -> DataFrame:
+    """Write rows flagged by ``with_failed_rules`` as two tables in one pass, and return both together.
+
+    Good rows are the table ``<path>/valid=true``; ``<path>/valid=false`` is the quarantine, whose rows name the rules they failed.
+    """
+    flagged.write.mode("overwrite").partitionBy("valid").parquet(path)
+    return flagged.sparkSession.read.schema(flagged.schema).parquet(path).select(*flagged.columns)
 
 
 def expect_or_drop(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Product-name normalisation, variant groups, master matching and batch prompts to a model."""
+"""Product-name normalisation, variant groups and batch prompts to a model."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import normalize_text, normalized_name
-from tessera.operators.keyed import latest_per_key
 
 
 def normalize_products(products: DataFrame) -> DataFrame:
@@ -45,32 +44,6 @@ def normalization_stats(normalized: DataFrame) -> DataFrame:
     )
 
 
-def master_records(normalized: DataFrame) -> DataFrame:
-    """One master per normalized name: the most complete record (category and price known), then the smallest id."""
-    complete = F.col("category").isNotNull().cast("int") + F.col("price").isNotNull().cast("int")
-    ranked = normalized.where(F.col("normalized_name").isNotNull()).select(
-        "normalized_name", "product_id", "original_name", "category", "price", complete.alias("_complete")
-    )
-    best = latest_per_key(ranked, ["normalized_name"], [F.col("_complete"), -F.col("product_id")])
-    return best.select(
-        "normalized_name",
-        F.col("product_id").alias("master_id"),
-        F.col("original_name").alias("master_name"),
-        F.col("category").alias("master_category"),
-        F.col("price").alias("master_price"),
-    )
-
-
-def match_master(normalized: DataFrame, masters: DataFrame) -> DataFrame:
-    """Each product with its master record: an equi-join on the normalized name, plus the edit distance of the names."""
-    joined = normalized.join(masters, "normalized_name", "left")
-    return joined.select(
-        "product_id", "original_name", "normalized_name", "master_id", "master_name", "master_category", "master_price",
-        F.levenshtein("original_name", "master_name").alias("name_distance"),
-        (F.col("product_id") == F.col("master_id")).alias("is_master"),
-    )
-
-
 Model = Callable[[list[str]], list[str]]
 
 

@@ -37,6 +37,27 @@ def subscriber_joined(spark: SparkSession, root: str, target: str | None = None)
     return save_once(join_subscribers(t.subscribers, t.subscriber_profiles), target or work_dir(spark, "subscribers-joined"))
 
 
+def save_named(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Save ``df`` in ``folder`` as the named table ``name``, in place of an earlier one, and return that table."""
+    df.write.mode("overwrite").option("path", f"{folder}/{name}").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
+def subscriber_table_tasks(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Cleanse the contracts into the table ``customer_contract``, then join it with the profiles into ``customers_table``.
+
+    Both tables are read and saved by name; their files are in ``folder``.  Contracts whose total isn't a finite number are dropped.
+    """
+    t, place = Tables(spark, root), folder or work_dir(spark, "subscriber-tables")
+    total = number_from_text("totalCharges")
+    finite = F.when(F.abs(total) < float("inf"), total)
+    contracts = t.subscribers.withColumn("totalCharges", finite).withColumnRenamed("churnString", LABEL)
+    save_named(contracts.where("totalCharges is not null"), "customer_contract", place)
+    t.subscriber_profiles.createOrReplaceTempView("subscriber_profiles")
+    joined = join_subscribers(spark.table("customer_contract"), spark.table("subscriber_profiles"))
+    return save_named(joined, "customers_table", place)
+
+
 def profile_columns(spark: SparkSession, root: str) -> DataFrame:
     return profile.profile(Tables(spark, root).subscribers, tiebreak=[KEY])
 

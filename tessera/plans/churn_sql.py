@@ -110,3 +110,10 @@ SELECT CASE WHEN p > 0 AND n > 0 THEN num / (CAST(p AS DOUBLE) * CAST(n AS DOUBL
        coalesce(p, 0) AS positives, coalesce(n, 0) AS negatives
 FROM a
 """
+
+SUBSCRIBER_TABLE_TASKS = """
+SELECT s.* EXCLUDE (totalCharges, churnString), TRY_CAST(trim(s.totalCharges) AS DOUBLE) AS totalCharges, s.churnString AS churn,
+       p.* EXCLUDE (customerID)
+FROM subscribers s JOIN subscriber_profiles p ON s.customerID = p.customerID
+WHERE isfinite(TRY_CAST(trim(s.totalCharges) AS DOUBLE))
+"""

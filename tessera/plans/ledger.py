@@ -41,11 +41,44 @@ def _latest_commit(log: DataFrame) -> dt.datetime:
     return log.agg(F.max("committed_at").alias("t")).first()["t"]
 
 
-def ledger_restore_version(spark: SparkSession, root: str, to_version: int = 20, clock: dt.datetime | None = None) -> DataFrame:
-    """Change rows of a RESTORE version (committed an hour after the latest commit unless a clock is given)."""
-    log = _log(spark, root)
+def _stored_log(spark: SparkSession, root: str, path: str | None) -> tuple[DataFrame, str]:
+    """The change log stored at ``path``; without a path, a copy of the landed log, which jobs may append to."""
+    if path is None:
+        path = work_dir(spark, "ledger-log")
+        _log(spark, root).write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def _append(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Append the rows of a new version to the log at ``path`` and return them as stored."""
+    version = history.latest_version(spark.read.parquet(path)) + 1
+    history.append_version(rows, path)
+    return spark.read.parquet(path).where(F.col("version") == version)
+
+
+def ledger_restore_version(
+    spark: SparkSession, root: str, to_version: int = 20, clock: dt.datetime | None = None, log_path: str | None = None
+) -> DataFrame:
+    """Append a RESTORE version to the log (committed an hour after the latest commit unless a clock is given); returns its rows."""
+    log, path = _stored_log(spark, root, log_path)
     when = clock or (_latest_commit(log) + dt.timedelta(hours=1))
-    return history.restore_rows(log, to_version, when, KEY)
+    return _append(spark, history.restore_rows(log, to_version, when, KEY), path)
+
+
+def ledger_restore_timestamp(
+    spark: SparkSession, root: str, at: dt.datetime | None = None, clock: dt.datetime | None = None, log_path: str | None = None
+) -> DataFrame:
+    """Append a RESTORE version that brings back the ledger of time ``at``; returns what that changed per category.
+
+    ``at`` is by default the last commit before the first delete, or the latest commit when nothing was deleted.
+    """
+    log, path = _stored_log(spark, root, log_path)
+    newest = _latest_commit(log)
+    when = at or first_delete_cutoff(log) or newest
+    old, latest = history.state_at(log, when, KEY), history.latest_state(log, KEY)
+    rows = history.change_rows(log, old, clock or (newest + dt.timedelta(hours=1)), "RESTORE", KEY)
+    history.append_version(rows, path)
+    return history.restore_effect(old, latest, KEY)
 
 
 def first_delete_cutoff(log: DataFrame) -> dt.datetime | None:
@@ -57,20 +90,34 @@ def first_delete_cutoff(log: DataFrame) -> dt.datetime | None:
     return row["t"]
 
 
-def ledger_restore_rows(spark: SparkSession, root: str, category: str = "Books", at: dt.datetime | None = None) -> DataFrame:
-    log = _log(spark, root)
-    when = at or first_delete_cutoff(log)
-    if when is None:
-        return history.latest_state(log, KEY).limit(0)
-    return history.recover_rows(log, when, F.col("category") == F.lit(category), KEY)
+def ledger_restore_rows(
+    spark: SparkSession, root: str, category: str = "Books", at: dt.datetime | None = None, log_path: str | None = None
+) -> DataFrame:
+    """Append a version that brings back the entries of one category that were live at ``at`` and aren't now; returns them."""
+    log, path = _stored_log(spark, root, log_path)
+    newest = _latest_commit(log)
+    when = at or first_delete_cutoff(log) or newest
+    lost = history.recover_rows(log, when, F.col("category") == F.lit(category), KEY)
+    rows = history.as_new_version(lost, log, newest + dt.timedelta(hours=1), "RESTORE")
+    return _append(spark, rows, path).select(*lost.columns)
 
 
 def ledger_expire_history(
-    spark: SparkSession, root: str, now: dt.datetime | None = None, retain: dt.timedelta = dt.timedelta(hours=168)
+    spark: SparkSession,
+    root: str,
+    now: dt.datetime | None = None,
+    retain: dt.timedelta = dt.timedelta(hours=168),
+    out: str | None = None,
+    dry_run: bool = False,
 ) -> DataFrame:
+    """Write the log without expired history, with its oldest readable version; a dry run only returns what would be purged."""
     log = _log(spark, root)
-    kept, _, _ = history.expire(log, now or _latest_commit(log), retain, KEY)
-    return kept
+    kept, purged, oldest = history.expire(log, now or _latest_commit(log), retain, KEY)
+    if dry_run:
+        return purged
+    path = out or work_dir(spark, "ledger-expired")
+    history.write_expired(kept, oldest, path)
+    return spark.read.parquet(path)
 
 
 def ledger_delete_where(spark: SparkSession, root: str, country: str = "JP") -> DataFrame:

@@ -90,3 +90,24 @@ SELECT entry_id,
        country, category, ts
 FROM ({_LATEST})
 """
+
+LEDGER_RESTORE_TIMESTAMP = f"""
+WITH cutoff AS (
+  SELECT min(committed_at) AS t FROM ledger_changes
+  WHERE version = (SELECT min(version) FROM ledger_changes WHERE operation = 'DELETE') - 1),
+old AS ({state_sql("SELECT coalesce(max(version), 0) FROM ledger_changes WHERE committed_at <= (SELECT t FROM cutoff)")}),
+cur AS ({_LATEST})
+SELECT category,
+       count(*) FILTER (WHERE side = 'old' AND other IS NULL) AS restored,
+       count(*) FILTER (WHERE side = 'old' AND other IS NOT NULL AND differs) AS changed,
+       count(*) FILTER (WHERE side = 'cur' AND other IS NULL) AS removed,
+       CAST(sum(amount) FILTER (WHERE side = 'cur') AS DECIMAL(20,2)) AS amount_before,
+       CAST(sum(amount) FILTER (WHERE side = 'old') AS DECIMAL(20,2)) AS amount_after
+FROM (
+  SELECT 'old' AS side, o.category, o.amount, c.entry_id AS other,
+         (o.amount, o.country, o.category, o.ts) IS DISTINCT FROM (c.amount, c.country, c.category, c.ts) AS differs
+  FROM old o LEFT JOIN cur c ON o.entry_id = c.entry_id
+  UNION ALL
+  SELECT 'cur', c.category, c.amount, o.entry_id, false FROM cur c LEFT JOIN old o ON o.entry_id = c.entry_id)
+GROUP BY category
+"""

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.cleanse import file_date
-from tessera.operators import marts, purchases as pur, quality
-from tessera.operators.ordering import exact_percentiles, number_rows
+from tessera.functions.cleanse import file_date, month_text
+from tessera.operators import marts, names, purchases as pur, quality, text
+from tessera.operators.ordering import number_rows
+from tessera.session import work_dir
 from tessera.sources.tables import Tables
+from tessera.streaming import ingest
 
 
 def _silver(t: Tables) -> DataFrame:
     return pur.silver_purchases(t.purchases)
 
 
+def _stored_silver(spark: SparkSession, t: Tables) -> DataFrame:
+    """Silver written once, for jobs that read it more than once."""
+    path = work_dir(spark, "silver")
+    _silver(t).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def purchases_silver_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Silver purchases: one current, valid, typed row per transaction_id."""
     return _silver(Tables(spark, root))
@@ -66,11 +77,11 @@ def sales_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
-    return marts.monthly_trend(_silver(Tables(spark, root)))
+    return marts.monthly_trend(_stored_silver(spark, Tables(spark, root)))
 
 
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
-    return marts.rfm_segments(_silver(Tables(spark, root)))
+    return marts.rfm_segments(_stored_silver(spark, Tables(spark, root)))
 
 
 def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
@@ -78,7 +89,7 @@ def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def abc_classes(spark: SparkSession, root: str) -> DataFrame:
-    return marts.abc_classes(_silver(Tables(spark, root)))
+    return marts.abc_classes(_stored_silver(spark, Tables(spark, root)))
 
 
 def seasonality(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +98,7 @@ def seasonality(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_cover(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return marts.inventory_cover(t.stock_levels, _silver(t))
+    return marts.inventory_cover(t.stock_levels, _stored_silver(spark, t))
 
 
 # Unit cost assumed as a share of list price while no cost table exists.
@@ -98,7 +109,7 @@ def product_margin(spark: SparkSession, root: str, cost_ratio: float = DEFAULT_C
     """Margins with unit cost = ``cost_ratio`` x list price, until a real cost table is supplied."""
     t = Tables(spark, root)
     costs = t.products.select("product_id", (F.col("price") * F.lit(cost_ratio)).alias("unit_cost"))
-    return marts.product_margin(_silver(t), costs)
+    return marts.product_margin(_stored_silver(spark, t), costs)
 
 
 def _flagged(t: Tables) -> DataFrame:
@@ -109,9 +120,11 @@ def purchase_rule_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.violation_counts(_flagged(Tables(spark, root)), pur.purchase_rules())
 
 
-def purchase_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def purchase_quarantine(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the clean and the quarantined purchase rows as two tables, and return both."""
     flagged = quality.with_failed_rules(_flagged(Tables(spark, root)), pur.purchase_rules())
-    return flagged.select(*pur.PURCHASE_COLUMNS, "failed_rules", "valid")
+    flagged = flagged.select(*pur.PURCHASE_COLUMNS, "failed_rules", "valid")
+    return quality.write_split(flagged, out or work_dir(spark, "purchases-split"))
 
 
 def daily_quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -154,14 +167,7 @@ def dedupe_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purchase_outliers_iqr(spark: SparkSession, root: str) -> DataFrame:
-    silver = _silver(Tables(spark, root))
-    (q1, q3), n = exact_percentiles(silver, "total_price", [0.25, 0.75], tiebreak=[F.col("transaction_id")])
-    if n == 0:
-        return silver
-    iqr = q3 - q1
-    low, high = q1 - 1.5 * iqr, q3 + 1.5 * iqr
-    price = F.col("total_price").cast("double")
-    return silver.where((price >= F.lit(low)) & (price <= F.lit(high)))
+    return pur.drop_price_outliers(_stored_silver(spark, Tables(spark, root)))
 
 
 def outlier_fences_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
@@ -183,6 +189,51 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return pur.reconcile_loads(t.purchases, _silver(t))
 
 
+def retail_load_rollback(
+    spark: SparkSession,
+    root: str,
+    first: dt.date = dt.date(2025, 6, 1),
+    last: dt.date = dt.date(2025, 6, 30),
+    out: str | None = None,
+) -> DataFrame:
+    """Take back the purchase files dated ``first`` to ``last`` and return the transactions that this changes.
+
+    ``<out>/silver`` gets silver as if those files had never landed, and ``<out>/gold`` the monthly sales built on it.
+    """
+    t = Tables(spark, root)
+    path = out or work_dir(spark, "load-rollback")
+    taken = file_date("source_file").between(F.lit(first), F.lit(last))
+    pur.silver_purchases(t.purchases.where(~quality.passes(taken))).write.mode("overwrite").parquet(f"{path}/silver")
+    categories = t.products.select("product_id", "category")
+    silver = spark.read.parquet(f"{path}/silver").join(categories, "product_id", "left")
+    marts.monthly_store_category_sales(silver).write.mode("overwrite").parquet(f"{path}/gold")
+    return pur.rollback_changes(t.purchases, taken)
+
+
+def clean_monthly_sales(
+    spark: SparkSession, landing: str, schema: str, out: str, products: DataFrame, masters: DataFrame, aliases: DataFrame
+) -> DataFrame:
+    """Load the purchase files in ``landing`` that are new, cleanse all that were loaded, and sum sales per month and product.
+
+    Writes ``<out>/bronze`` (every landed row), ``<out>/silver`` (one row per valid transaction with a usual price, under the
+    official product name or, for products without one, their normalized name) and ``<out>/gold``, which is returned.
+    """
+    ingest.ingest_csv(spark, landing, f"{out}/bronze", f"{out}/checkpoint", schema)
+    current = pur.silver_purchases(ingest.read_table(spark, f"{out}/bronze"))
+    matched = names.match_master(text.normalize_products(products), masters, aliases)
+    named = matched.select("product_id", F.coalesce("master_name", "normalized_name").alias("product_name"))
+    usual = pur.drop_price_outliers(current.checkpoint(eager=True))
+    usual.join(named, "product_id", "left").write.mode("overwrite").parquet(f"{out}/silver")
+    sales = spark.read.parquet(f"{out}/silver").groupBy(month_text("transaction_date").alias("month"), "product_name")
+    gold = sales.agg(
+        F.sum("total_price").cast("decimal(28,2)").alias("revenue"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        F.count(F.lit(1)).alias("transactions"),
+    )
+    gold.write.mode("overwrite").parquet(f"{out}/gold")
+    return spark.read.parquet(f"{out}/gold")
+
+
 def shopper_cleanse(spark: SparkSession, root: str) -> DataFrame:
     return marts.cleanse_shoppers(Tables(spark, root).shoppers).select("customer_id", "name", "age", "gender", "membership")
 

@@ -303,3 +303,16 @@ SELECT row_number() OVER (ORDER BY transaction_id ASC NULLS FIRST, source_file A
          total_price ASC NULLS FIRST, channel ASC NULLS FIRST) AS row_id, *
 FROM purchases
 """
+
+_KEPT_FILES = """purchases WHERE NOT coalesce(try_strptime(regexp_extract(source_file, '(\\d{8})', 1), '%Y%m%d')
+                                     BETWEEN DATE '2025-06-01' AND DATE '2025-06-30', false)"""
+
+RETAIL_LOAD_ROLLBACK = f"""
+WITH b AS ({SILVER_PURCHASES}), a AS ({SILVER_PURCHASES.replace("FROM purchases", "FROM " + _KEPT_FILES)})
+SELECT transaction_id, 'removed' AS change, customer_id, product_id, store_id, quantity, transaction_date, total_price, channel, source_file
+FROM b WHERE transaction_id NOT IN (SELECT transaction_id FROM a)
+UNION ALL
+SELECT transaction_id, CASE WHEN transaction_id IN (SELECT transaction_id FROM b) THEN 'reverted' ELSE 'restored' END,
+       customer_id, product_id, store_id, quantity, transaction_date, total_price, channel, source_file
+FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import retrieval, text
+from tessera.operators import names, retrieval, text
 from tessera.session import checkpoint_root, work_dir
 from tessera.sources.tables import Tables
 
@@ -30,8 +30,9 @@ def normalization_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_master(spark: SparkSession, root: str) -> DataFrame:
-    normalized = _normalized(spark, root)
-    return text.match_master(normalized, text.master_records(normalized))
+    """Each product with the official record of its name, whatever variant it is listed under."""
+    t = Tables(spark, root)
+    return names.match_master(_normalized(spark, root), t.product_master, t.word_aliases)
 
 
 def chunk_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -32,6 +32,7 @@ CASES = [
     ("load_reconciliation", retail_sql.LOAD_RECONCILIATION),
     ("shopper_cleanse", retail_sql.SHOPPER_CLEANSE),
     ("row_ids", retail_sql.ROW_IDS),
+    ("retail_load_rollback", retail_sql.RETAIL_LOAD_ROLLBACK),
 ]
 
 
