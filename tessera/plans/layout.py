@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators import layout
-from tessera.operators.purchases import PURCHASE_COLUMNS, silver_purchases
+from tessera.operators.purchases import PURCHASE_COLUMNS
+from tessera.plans.retail import stored_silver
 from tessera.session import work_dir
 from tessera.sources.tables import Tables
 
 
 def _silver(spark: SparkSession, root: str) -> DataFrame:
-    return silver_purchases(Tables(spark, root).purchases)
+    """Stored silver: a layout first reads it for its cut points or counts, then rewrites it."""
+    return stored_silver(spark, Tables(spark, root))
 
 
 def cluster_rows(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ def _silver(t: Tables) -> DataFrame:
     return pur.silver_purchases(t.purchases)
 
 
-def _stored_silver(spark: SparkSession, t: Tables) -> DataFrame:
+def stored_silver(spark: SparkSession, t: Tables) -> DataFrame:
     """Silver written once, for jobs that read it more than once."""
     path = work_dir(spark, "silver")
     _silver(t).write.parquet(path)
@@ -77,11 +77,11 @@ def sales_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
-    return marts.monthly_trend(_stored_silver(spark, Tables(spark, root)))
+    return marts.monthly_trend(stored_silver(spark, Tables(spark, root)))
 
 
 def rfm_segments(spark: SparkSession, root: str) -> DataFrame:
-    return marts.rfm_segments(_stored_silver(spark, Tables(spark, root)))
+    return marts.rfm_segments(stored_silver(spark, Tables(spark, root)))
 
 
 def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +89,7 @@ def customer_ltv(spark: SparkSession, root: str) -> DataFrame:
 
 
 def abc_classes(spark: SparkSession, root: str) -> DataFrame:
-    return marts.abc_classes(_stored_silver(spark, Tables(spark, root)))
+    return marts.abc_classes(stored_silver(spark, Tables(spark, root)))
 
 
 def seasonality(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +98,7 @@ def seasonality(spark: SparkSession, root: str) -> DataFrame:
 
 def inventory_cover(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return marts.inventory_cover(t.stock_levels, _stored_silver(spark, t))
+    return marts.inventory_cover(t.stock_levels, stored_silver(spark, t))
 
 
 # Unit cost assumed as a share of list price while no cost table exists.
@@ -109,7 +109,7 @@ def product_margin(spark: SparkSession, root: str, cost_ratio: float = DEFAULT_C
     """Margins with unit cost = ``cost_ratio`` x list price, until a real cost table is supplied."""
     t = Tables(spark, root)
     costs = t.products.select("product_id", (F.col("price") * F.lit(cost_ratio)).alias("unit_cost"))
-    return marts.product_margin(_stored_silver(spark, t), costs)
+    return marts.product_margin(stored_silver(spark, t), costs)
 
 
 def _flagged(t: Tables) -> DataFrame:
@@ -167,7 +167,7 @@ def dedupe_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purchase_outliers_iqr(spark: SparkSession, root: str) -> DataFrame:
-    return pur.drop_price_outliers(_stored_silver(spark, Tables(spark, root)))
+    return pur.drop_price_outliers(stored_silver(spark, Tables(spark, root)))
 
 
 def outlier_fences_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
