@@ -23,6 +23,19 @@ BUCKET = "bucket"
 MARKER = "_marker"
 
 
+class BucketCountChanged(ValueError):
+    """The table was written with another number of buckets, so its rows would be looked for in the wrong ones."""
+
+
+def keep_bucket_count(spark: SparkSession, path: str, buckets: int) -> None:
+    """Record the bucket count of the table at ``path`` beside it, or refuse a count that differs from the recorded one."""
+    record = f"{path}-buckets"
+    if not exists(spark, f"{record}/_SUCCESS"):
+        spark.range(buckets, buckets + 1, 1, 1).write.mode("overwrite").parquet(record)
+    elif (stored := spark.read.schema("id long").parquet(record).first()["id"]) != buckets:
+        raise BucketCountChanged(f"{path} has {stored} buckets, not {buckets}")
+
+
 def bucket_of(key: str | Sequence[str], buckets: int) -> Column:
     keys = [key] if isinstance(key, str) else list(key)
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")

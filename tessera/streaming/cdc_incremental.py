@@ -56,6 +56,7 @@ def apply_batch(spark: SparkSession, bronze_rows: DataFrame, batch_id: int, path
     folder = f"{paths.bronze}/batch={batch_id}"
     bronze_rows.write.mode("overwrite").parquet(folder)
     clean = cdc.clean_feed(spark.read.parquet(folder).select(*cdc.FEED_COLUMNS))
+    bucketed.keep_bucket_count(spark, paths.log, buckets)
     clean = clean.withColumn(bucketed.BUCKET, bucketed.bucket_of("id", buckets))
     clean.write.mode("overwrite").partitionBy(bucketed.BUCKET).parquet(f"{paths.log}/batch={batch_id}")
     # Asked of the clean rows: a batch without any leaves a folder that can't be read as a table.

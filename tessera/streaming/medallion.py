@@ -56,6 +56,7 @@ def read_silver(spark: SparkSession, paths: MedallionPaths) -> DataFrame:
 
 def upsert_silver(spark: SparkSession, batch: DataFrame, paths: MedallionPaths, buckets: int) -> bool:
     """Merge a batch's rows into the latest versions of the buckets they touch; False when the batch is empty."""
+    bucketed.keep_bucket_count(spark, paths.silver, buckets)
     rows = batch.select(*PURCHASE_COLUMNS).withColumn(bucketed.BUCKET, bucketed.bucket_of("transaction_id", buckets))
     touched = bucketed.touched_buckets(rows)
     if not touched:
