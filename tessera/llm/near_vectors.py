@@ -1,9 +1,8 @@
-"""Near-duplicate vectors by a flat, robust-pruned neighbour graph.
+"""Near-duplicate vectors by overlapping clusters.
 
-The vectors are dealt to overlapping clusters.  Each cluster gets a graph in which every vector keeps a few neighbours in
-different directions, and every vector is searched in it: greedily from the cluster's medoid, then on through everything
-within the range.  Vectors that lie in several clusters tie their findings together.  Links are confirmed and counted
-exactly inside the groups that come out, and a sample of vectors is compared with the whole table to measure recall.
+The vectors are dealt to overlapping clusters, and all pairs inside a cluster are compared.  Vectors that lie in several
+clusters tie their findings together.  Links are counted exactly inside the groups that come out, and a sample of vectors
+is compared with the whole table to measure recall.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from tessera.llm.components import connected_components
 from tessera.llm.frames import cut, small
 from tessera.sources.tables import read_table
 
-#: Neighbours that a vector keeps, how much nearer another neighbour must be to replace one, and steps of a greedy search.
-DEGREE, ALPHA, BEAM = 12, 1.2, 24
 #: Rows that a task compares at once.
 BLOCK = 1000
 #: Vectors that recall is measured on.
@@ -33,93 +30,35 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(column.flatten()).reshape(len(column), -1)
 
 
-def pruned_graph(x: np.ndarray) -> np.ndarray:
-    """For each unit vector up to DEGREE neighbours (itself where there are fewer), the nearest first.
-
-    A neighbour takes away the vectors that are ALPHA times nearer to it than to the vector itself.
-    """
-    n = len(x)
-    graph = np.repeat(np.arange(n)[:, None], DEGREE, 1)
-    for a in range(0, n, 256):
-        own = np.arange(a, min(a + 256, n))
-        far = np.sqrt(np.maximum(2 - 2 * (x[own] @ x.T), 0))
-        open_ = np.ones_like(far, bool)
-        open_[np.arange(len(own)), own] = False
-        for k in range(min(DEGREE, n - 1)):
-            nearest = np.where(open_, far, np.inf).argmin(1)
-            left = open_[np.arange(len(own)), nearest]
-            graph[own[left], k] = nearest[left]
-            between = np.sqrt(np.maximum(2 - 2 * (x[nearest] @ x.T), 0))
-            open_ &= ALPHA * between > far
-            open_[np.arange(len(own)), nearest] = False
-            if not open_.any():
-                break
-    return graph
-
-
-def search_range(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float) -> np.ndarray:
-    """Which vectors with a cosine of at least ``least`` a search from the medoid finds, for each of ``queries`` (rows of ``x``)."""
-    rows = np.arange(len(queries))
-    score = x[queries] @ x.T
-    seen, done = np.zeros(score.shape, bool), np.zeros(score.shape, bool)
-    seen[:, (x @ x.mean(0)).argmax()] = True
-    # A vector is a node of the graph itself, and its neighbours are the best places to go on from.
-    seen[rows[:, None], graph[queries]] = True
-    step = 0
-    while len(rows):
-        ahead = np.where(seen[rows] & ~done[rows], score[rows], -np.inf)
-        node = ahead.argmax(1)
-        best = ahead[np.arange(len(rows)), node]
-        on = (best >= least) | ((step < BEAM) & (best > -np.inf))
-        rows, node = rows[on], node[on]
-        done[rows, node] = True
-        seen[rows[:, None], graph[node]] = True
-        step += 1
-    return seen & (score >= least)
+def tied_groups(x: np.ndarray, least: float) -> np.ndarray:
+    """For each unit vector the first one that it is joined with by links; every pair is compared."""
+    root = np.arange(len(x))
+    for a in range(0, len(x), 256):
+        near = x[a : a + 256] @ x.T >= least
+        for row in near[near.sum(1) > 1]:
+            linked = root[row]
+            low = linked.min()
+            if (linked != low).any():
+                joined = np.zeros(len(x), bool)
+                joined[linked] = True
+                root[joined[root]] = low
+    return root
 
 
 def _cluster_links(least: float):
-    """Search one cluster; tie every vector to the smallest id that its links lead to."""
+    """Compare the vectors of one cluster; tie every vector to the smallest id that its links lead to."""
 
     def task(cluster: pa.Table) -> pa.Table:
         ids, x = cluster["id"].to_numpy(), _matrix(cluster["vector"])
         order = np.argsort(ids)
         ids, x = ids[order], x[order]
-        # Both directions, so that the links don't depend on which of two vectors was searched from.
-        both = both_ways(pruned_graph(x))
-        root, links = np.arange(len(ids)), []
-        for a in range(0, len(ids), 256):
-            found = search_range(x, both, np.arange(a, min(a + 256, len(ids))), least)
-            q, v = np.nonzero(found)
-            links.append((q + a, v))
-        q, v = (np.concatenate(z) for z in zip(*links, strict=True))
-        while True:
-            low = root.copy()
-            np.minimum.at(low, q, root[v])
-            np.minimum.at(low, v, root[q])
-            low = low[low]
-            if (low == root).all():
-                break
-            root = low
+        root = tied_groups(x, least)
         tied = root != np.arange(len(ids))
         return pa.table({"a": ids[root[tied]], "b": ids[tied]})
 
     return task
 
 
-def both_ways(graph: np.ndarray) -> np.ndarray:
-    """Add to every node the first DEGREE nodes that point to it."""
-    n = len(graph)
-    source, target = np.repeat(np.arange(n), DEGREE), graph.ravel()
-    order = np.argsort(target, kind="stable")
-    source, target = source[order], target[order]
-    place = np.arange(len(target)) - np.searchsorted(target, target)
-    back = np.repeat(np.arange(n)[:, None], DEGREE, 1)
-    some = place < DEGREE
-    back[target[some], place[some]] = source[some]
-    return np.hstack([graph, back])
-
-
 def _count_links(least: float):
     """How many of one block's vectors each vector of another block is linked with; copies count."""
 

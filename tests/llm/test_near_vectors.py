@@ -1,7 +1,6 @@
 import numpy as np
-import pytest
 
-from tessera.llm.near_vectors import both_ways, embedding_groups, near_vectors, pruned_graph, search_range
+from tessera.llm.near_vectors import embedding_groups, near_vectors, tied_groups
 from tests.conftest import data_root
 
 
@@ -48,11 +47,10 @@ def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
 
 
-def test_search_finds_what_is_in_range():
+def test_every_link_inside_a_cluster_counts():
     rng = np.random.default_rng(1)
-    x = np.repeat(rng.normal(size=(60, 24)), 10, 0) + 0.15 * rng.normal(size=(600, 24))
+    x = np.repeat(rng.normal(size=(60, 24)), 10, 0) + rng.choice([0.15, 0.35], (600, 1)) * rng.normal(size=(600, 24))
+    x = x[rng.permutation(600)]
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    graph = pruned_graph(x)
-    assert graph.shape == (600, 12) and (graph[:, 0] == (x @ x.T - 2 * np.eye(600)).argmax(1)).all()
-    found = search_range(x, both_ways(graph), np.arange(600), 0.9)
-    assert found.sum() / (x @ x.T >= 0.9).sum() == pytest.approx(1, abs=0.01)
+    expected = groups_by_hand(list(enumerate(x.tolist())))
+    assert tied_groups(x, 0.9).tolist() == [expected[i][1] for i in range(600)]
