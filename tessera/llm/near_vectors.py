@@ -59,6 +59,29 @@ def _cluster_links(least: float):
     return task
 
 
+def clusters_needed(x: np.ndarray, pivots: np.ndarray, least: float, recall: float) -> int:
+    """To how many clusters vectors have to go so that a share of ``recall`` of isolated links lies inside one.
+
+    Every vector of ``x`` is turned towards ten others until the cosine with itself is ``least``: the hardest links to find.
+    Vectors that are linked with a pivot are left out, as they lie in large groups, whose members tie each other.
+    """
+    x = x[(x @ pivots.T).max(1) < least]
+    if not len(x):
+        return 1
+
+    def ranks(v: np.ndarray) -> np.ndarray:
+        return np.argsort(np.argsort(-(v @ pivots.T), 1), 1)
+
+    own, needed = ranks(x), []
+    for k in range(1, 11):
+        aside = np.roll(x, k, 0)
+        aside = aside - (aside * x).sum(1, keepdims=True) * x
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+        turned = least * x + max(0, 1 - least**2) ** 0.5 * aside
+        needed.append(np.maximum(own, ranks(turned)).min(1) + 1)
+    return int(np.quantile(np.concatenate(needed), recall, method="higher"))
+
+
 def _count_links(least: float):
     """How many of one block's vectors each vector of another block is linked with; copies count."""
 
@@ -102,8 +125,9 @@ def near_vectors(
     zero, or hold NULL or non-finite components, and vectors of another size, are linked with nothing.  Rows without id
     take no part.  Rows that share an id are separate vectors in one group.
 
-    Every vector goes to the clusters of its three nearest pivots.  If a sample of vectors then shows less than
-    ``recall`` of its links, the search is repeated with twice as many clusters for each vector.
+    Every vector goes to the clusters of its three nearest pivots, or of more if isolated pairs need them to meet with a
+    chance of ``recall``.  If a sample of vectors then shows less than ``recall`` of its links, on average over the groups,
+    the search is repeated with twice as many clusters for each vector.
     """
     ids = table.select(F.col(id_column).cast("long").alias("id"))
     sound = unit_vectors(table, id_column, vector_column).where("id is not null")
@@ -142,8 +166,8 @@ def _linked(vectors: DataFrame, n: int, least: float, recall: float) -> DataFram
 
     truth = vectors.select("vector", "copies").mapInArrow(brute_force, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     truth = cut(truth)
-    expected = truth.agg(F.sum("n")).first()[0] - sum(sample["copies"].to_pylist())
-    overlap = 3
+    # The sample may hold few isolated pairs or none, so these are tried on made ones.
+    overlap = max(3, clusters_needed(queries, pivots, least, recall))
     while True:
         def deal(batches: Iterator[pa.RecordBatch], overlap: int = overlap) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -167,8 +191,10 @@ def _linked(vectors: DataFrame, n: int, least: float, recall: float) -> DataFram
         found = cut(
             found.select("id", (F.coalesce("n", "copies") - 1).alias("n_links"), F.coalesce("component_id", "id").alias("component_id"), "copies")
         )
-        seen = found.join(truth.select("id"), "id").agg(F.sum(F.expr("n_links + 1 - copies"))).first()[0] or 0
-        if seen >= recall * expected or overlap >= len(pivots):
+        # Every group counts once: a large one would hide what the others lose.
+        shares = found.join(truth, "id").where("n > copies").groupBy("component_id").agg(F.avg(F.expr("(n_links + 1 - copies) / (n - copies)")).alias("seen"))
+        seen = shares.agg(F.avg("seen")).first()[0]
+        if seen is None or seen >= recall or overlap >= len(pivots):
             return found.drop("copies")
         overlap *= 2
 

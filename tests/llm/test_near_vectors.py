@@ -1,6 +1,6 @@
 import numpy as np
 
-from tessera.llm.near_vectors import embedding_groups, near_vectors, tied_groups
+from tessera.llm.near_vectors import clusters_needed, embedding_groups, near_vectors, tied_groups
 from tests.conftest import data_root
 
 
@@ -54,3 +54,23 @@ def test_every_link_inside_a_cluster_counts():
     x /= np.linalg.norm(x, axis=1, keepdims=True)
     expected = groups_by_hand(list(enumerate(x.tolist())))
     assert tied_groups(x, 0.9).tolist() == [expected[i][1] for i in range(600)]
+
+
+def test_isolated_pairs_decide_beside_a_large_group(spark):
+    rng = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    hot = unit(rng.normal(size=(1, 32)) + 0.02 * rng.normal(size=(1500, 32)))
+    one = unit(rng.normal(size=(1500, 32)))
+    aside = rng.normal(size=one.shape)
+    aside = unit(aside - (aside * one).sum(1, keepdims=True) * one)
+    rows = np.concatenate([hot, one, 0.905 * one + (1 - 0.905**2) ** 0.5 * aside])
+    table = spark.createDataFrame([(i, v) for i, v in enumerate(rows.tolist())], "vec_id long, embedding array<double>")
+    pairs = near_vectors(table).where("id >= 1500")
+    assert pairs.where("n_links > 0").count() >= 0.98 * 3000
+
+
+def test_more_clusters_are_needed_among_more_pivots():
+    x = np.random.default_rng(2).normal(size=(3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    assert clusters_needed(x[:200], x[200:230], 0.9, 0.98) <= 3 < clusters_needed(x[:200], x[200:2200], 0.9, 0.98)
+    assert clusters_needed(x[:1], x[:1], 0.9, 0.98) == 1
