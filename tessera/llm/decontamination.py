@@ -1,8 +1,8 @@
 """Find benchmark passages in a corpus by spaced-seed hashing.
 
 A spaced seed hashes only some of the words in a window, so two windows still meet if the words between were replaced.
-All windows of the benchmark are hashed, and every fourth window of a document; equal hashes line a document up with an
-item, and the words along that line are then compared one by one.
+All windows of the benchmark and of the documents are hashed; equal hashes line a document up with an item, and the words
+along that line are then compared one by one.
 """
 
 from __future__ import annotations
@@ -18,8 +18,6 @@ from tessera.sources.tables import read_table
 #: Places of the words that count, from the start of a window.  Each mask ignores other places.
 MASKS = ((0, 1, 2, 4, 7, 8), (0, 2, 3, 5, 6, 8), (0, 1, 3, 4, 5, 8))
 SPAN = 9
-#: Documents are sampled at every STRIDE-th window; items at all of them, so any shared run is still met.
-STRIDE = 4
 
 
 def words(text: Column) -> Column:
@@ -27,11 +25,11 @@ def words(text: Column) -> Column:
     return split_words(F.lower(F.coalesce(text, F.lit(""))), also='.,;:!?()"')
 
 
-def _seeds(hashes: str, step: int, span: int = SPAN) -> Column:
+def _seeds(hashes: str, span: int = SPAN) -> Column:
     """The place and hash of every window for every mask, of an array of word hashes."""
     def at(mask: int, places: tuple[int, ...]) -> Column:
         return F.transform(
-            F.when(F.size(hashes) >= span, F.sequence(F.lit(0), F.size(hashes) - span, F.lit(step))).otherwise(F.array().cast("array<int>")),
+            F.when(F.size(hashes) >= span, F.sequence(F.lit(0), F.size(hashes) - span)).otherwise(F.array().cast("array<int>")),
             lambda i: F.struct(i.alias("at"), F.xxhash64(F.lit(mask), *[F.get(hashes, i + p) for p in places]).alias("seed")),
         )
 
@@ -56,11 +54,11 @@ def benchmark_overlaps(
     """
     items = cut(benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.size("item") > 0).distinct())
     hashed = items.withColumn("hashes", F.transform("item", lambda w: F.xxhash64(w)))
-    wanted = hashed.where(F.size("item") >= SPAN).select("item_id", F.inline(_seeds("hashes", 1)).alias("place", "seed"))
+    wanted = hashed.where(F.size("item") >= SPAN).select("item_id", F.inline(_seeds("hashes")).alias("place", "seed"))
     wanted = cut(wanted.groupBy("seed").agg(F.collect_set(F.struct("item_id", "place")).alias("places")))
 
     texts = docs.select(F.col(id_column).alias("id"), words(F.col(text_column)).alias("words"))
-    seeds = texts.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")).select("id", F.inline(_seeds("hashes", STRIDE)))
+    seeds = texts.select("id", F.transform("words", lambda w: F.xxhash64(w)).alias("hashes")).select("id", F.inline(_seeds("hashes")))
     met = seeds.join(small(wanted, lists="places"), "seed").select("id", F.inline("places").alias("item_id", "place"), "at")
     lines = met.select("id", "item_id", (F.col("at") - F.col("place")).alias("start")).distinct()
 

@@ -64,3 +64,10 @@ def test_replaced_words_short_items_and_odd_rows(spark):
     assert {r.doc_id for r in drop_contaminated(docs, items).collect()} == {4, 5, 6, 7, 9}
     assert benchmark_overlaps(docs.limit(0), items).collect() == []
     assert benchmark_overlaps(docs, items.limit(0)).collect() == []
+
+
+def test_a_nine_word_item_is_found_at_any_place(spark):
+    item = " ".join(f"p{i}" for i in range(9))
+    docs = spark.createDataFrame([(k, "before " * k + item + " after") for k in range(8)], "doc_id long, text string")
+    found = benchmark_overlaps(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(r.id, r.start, r.overlap) for r in found} == {(k, k, 1.0) for k in range(8)}
