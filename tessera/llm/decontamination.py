@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.llm.frames import cut, fresh, small, split_words
 from tessera.sources.tables import read_table
@@ -18,6 +19,8 @@ from tessera.sources.tables import read_table
 #: Places of the words that count, from the start of a window.  Each mask ignores other places.
 MASKS = ((0, 1, 2, 4, 7, 8), (0, 2, 3, 5, 6, 8), (0, 1, 3, 4, 5, 8))
 SPAN = 9
+#: Words that have to agree among SPAN neighbours for a passage, and words of a passage that count whatever the item's length.
+AGREED, LONG = 6, 30
 
 
 def words(text: Column) -> Column:
@@ -48,8 +51,9 @@ def benchmark_overlaps(
 
     ``benchmark`` has ``item_id`` and ``text``.  ``overlap`` is the largest share of an item's words that stand at the
     same distances in the document; pairs with ``least`` or more are returned, one row each.  Words are compared without
-    regard to case and punctuation.  Replaced words are tolerated; after an inserted or missing word, the longer side
-    counts.  An item of fewer than nine words has to occur as a whole.  NULL, empty and blank texts match nothing.  Rows
+    regard to case and punctuation.  Replaced words are tolerated.  Passages that inserted or missing words have moved
+    against each other, by up to the item's length, are added up.  A passage of 30 words with few replaced ones is returned
+    however long the item is.  An item of fewer than nine words has to occur as a whole.  NULL, empty and blank texts match nothing.  Rows
     with the same id are taken together, and rows without id are reported under NULL.
     """
     items = cut(benchmark.select("item_id", words(F.col("text")).alias("item")).where(F.size("item") > 0).distinct())
@@ -72,10 +76,24 @@ def benchmark_overlaps(
     lined = named.join(small(lines), F.col("own").eqNullSafe(F.col("id"))).withColumn("words", words(F.col("text")))
     lined = lined.join(small(items, lists="item"), "item_id")
     here = F.slice("words", F.greatest("start", F.lit(0)) + 1, F.size("item") + F.least("start", F.lit(0)))
-    there = F.slice("item", F.greatest(-F.col("start"), F.lit(0)) + 1, F.size("item"))
-    same = F.size(F.filter(F.zip_with(here, there, lambda x, y: F.coalesce(x == y, F.lit(False))), lambda x: x))
-    found = lined.select("id", "item_id", "start", (same / F.size("item")).alias("overlap")).where(F.col("overlap") >= least)
-    best = found.groupBy("id", "item_id").agg(F.max(F.struct("overlap", (-F.col("start")).alias("ahead"))).alias("best"))
+    skipped = F.greatest(-F.col("start"), F.lit(0))
+    there = F.slice("item", skipped + 1, F.size("item"))
+    same = F.zip_with(here, there, lambda x, y: F.coalesce(x == y, F.lit(False)))
+    lined = lined.select("id", "item_id", "start", F.size("item").alias("size"), skipped.alias("skipped"), same.alias("same"))
+    # Places of the item's words that agree, and those of them that stand in a passage and not alone.
+    agreed = F.array_compact(F.transform("same", lambda x, i: F.when(x, i + F.col("skipped"))))
+    lined = cut(lined.select("id", "item_id", "start", "size", agreed.alias("agreed")))
+    close = lambda i: reduce(Column.__or__, [
+        F.coalesce(F.when(i >= k, F.get("agreed", i - k + AGREED - 1) - F.get("agreed", i - k) < SPAN), F.lit(False)) for k in range(AGREED)
+    ])
+    lined = lined.withColumn("passage", F.filter("agreed", lambda _, i: close(i)))
+    near = Window.partitionBy("id", "item_id").orderBy(F.col("start") / F.col("size")).rangeBetween(0, 1)
+    lined = lined.withColumn("together", F.size(F.array_distinct(F.flatten(F.collect_list("passage").over(near)))))
+    alone = F.size("agreed")
+    found = lined.select(
+        "id", "item_id", "start", alone.alias("alone"), (F.greatest(alone, "together") / F.col("size")).alias("overlap"), F.size("passage").alias("long")
+    ).where((F.col("overlap") >= least) | (F.col("long") >= LONG))
+    best = found.groupBy("id", "item_id").agg(F.max(F.struct("overlap", "alone", (-F.col("start")).alias("ahead"))).alias("best"))
     return best.select("id", "item_id", (-F.col("best.ahead")).alias("start"), "best.overlap")
 
 

@@ -71,3 +71,18 @@ def test_a_nine_word_item_is_found_at_any_place(spark):
     docs = spark.createDataFrame([(k, "before " * k + item + " after") for k in range(8)], "doc_id long, text string")
     found = benchmark_overlaps(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
     assert {(r.id, r.start, r.overlap) for r in found} == {(k, k, 1.0) for k in range(8)}
+
+
+def test_quotes_from_long_items_and_parted_items(spark):
+    item = [f"p{i}" for i in range(200)]
+    short = [f"q{i}" for i in range(60)]
+    docs = [
+        (1, ["so"] * 7 + item[50:140] + ["end"]),
+        (2, short[:20] + ["new"] + short[20:40] + ["new"] + short[40:]),
+        (3, item[50:70]),
+        (4, [w if i % 3 == 0 else "other" for i, w in enumerate(item)]),
+    ]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in docs], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")
+    found = {(r.id, r.item_id): (r.start, r.overlap) for r in benchmark_overlaps(docs, items).collect()}
+    assert found == {(1, 1): (-43, 0.45), (2, 2): (0, 1.0)}
