@@ -207,10 +207,29 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` without the near-duplicates of a document with a smaller id; rows without id stay."""
-    gone = near_duplicates(docs, **options).where("not kept and id is not null").select("id").distinct()
-    key = fresh(docs, "gone")
-    return docs.join(gone.toDF(key), F.col(options.get("id_column", "doc_id")) == F.col(key), "left_anti")
+    """``docs`` with one row of each group of near-duplicates: the one with the smallest id, then by a hash of the text.
+
+    Rows are judged by their own text, also if they share an id with others.  A row without id stays only if none of its
+    near-duplicates has one.  Rows with NULL, empty and blank texts stay.
+    """
+    own_id, text = F.col(options.pop("id_column", "doc_id")), F.col(options.pop("text_column", "text"))
+    # Rows with the same id and text share a key; a missing id differs from any given one.
+    key, row = F.xxhash64(own_id.isNull(), own_id, text), fresh(docs, "row_key")
+    keyed = docs.select(key.alias("key"), own_id.cast("long").alias("own"), text.alias("text"))
+    groups = near_duplicates(keyed, id_column="key", text_column="text", **options).where("n_shingles > 0")
+    groups = cut(groups.groupBy("id").agg(F.min("component_id").alias("component"), F.count("*").alias("copies")))
+    ids = keyed.groupBy("key").agg(F.min("own").alias("own"))
+    first = F.min(F.struct(F.col("own").isNull().alias("unnamed"), "own", F.col("id").alias("key"))).alias("first")
+    kept = groups.join(ids, F.col("id") == F.col("key")).groupBy("component").agg(first).select("first.key")
+    gone = cut(groups.select(F.col("id").alias("key")).join(kept, "key", "left_anti"))
+    again = cut(groups.where("copies > 1").select(F.col("id").alias("key")).join(gone, "key", "left_anti"))
+
+    rows = docs.withColumn(row, key).join(small(gone.toDF(row)), row, "left_anti")
+    if again.isEmpty():
+        return rows.select(docs.columns)
+    again = small(again.toDF(row))
+    one = rows.join(again, row, "left_semi").groupBy(row).agg(F.first(F.struct(*docs.columns)).alias("one")).select("one.*")
+    return rows.join(again, row, "left_anti").select(docs.columns).union(one)
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

@@ -62,7 +62,16 @@ def test_empty_table_and_rows_without_id(spark):
     kind = "doc_id long, text string"
     assert near_duplicates(spark.createDataFrame([], kind)).collect() == []
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (4, "a b c"), (None, None), (7, "A b c")], kind)
-    assert sorted((r.doc_id is None, r.doc_id) for r in keep_one_of_each(docs).collect()) == [(False, 4), (False, 4), (True, None), (True, None)]
+    assert sorted((r.doc_id is None, r.doc_id) for r in keep_one_of_each(docs).collect()) == [(False, 4), (True, None)]
+
+
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = ("".join(f"{k}{i} " for i in range(30)) for k in "abc")
+    rows = [(1, a, "x"), (1, a, "x"), (2, a, "x"), (2, b, "x"), (None, c, "x"), (None, c, "x"), (None, b, "x"), (3, "", "x"), (3, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row_key string").repartition(3)
+    assert sorted(map(str, keep_one_of_each(docs).collect())) == sorted(
+        map(str, spark.createDataFrame([rows[0], rows[3], rows[4], *rows[7:]], docs.schema).collect())
+    )
 
 
 def test_estimates_follow_the_similarity():
