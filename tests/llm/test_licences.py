@@ -48,3 +48,17 @@ def test_long_notices_and_odd_rows(spark):
     assert found == notices_by_hand(rows)
     assert {(4, "MIT"), (5, "MIT"), (8, "All-rights-reserved"), (None, "All-rights-reserved")} <= found.keys()
     assert licence_notices(docs.limit(0)).collect() == []
+
+
+def test_close_relatives_get_their_own_name(spark):
+    notices = {
+        "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+        "CC-BY-ND-4.0": "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    }
+    every = [(name, text) for name, texts in TEMPLATES.items() for text in texts] + list(notices.items())
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(every)], "doc_id long, text string")
+    assert {(r.id, r.licence) for r in licence_notices(docs).collect()} == {(i, name) for i, (name, _) in enumerate(every)}
