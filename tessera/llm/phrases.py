@@ -7,6 +7,7 @@ words thus start while rarer words are still being counted, and phrases with a r
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -63,11 +64,20 @@ def _slots(keys: np.ndarray) -> np.ndarray:
     return (keys >> U(64 - SLOT_BITS)).astype(np.int64)
 
 
+def _packed(since: np.ndarray) -> bytes:
+    """Few slots are taken at first, so the table is sent around compressed."""
+    return zlib.compress(since.tobytes(), 1)
+
+
+def _opened(reached) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(reached.value), np.uint8)
+
+
 def _scan(step: int, shards: int, longest: int, reached):
     """Count the phrases that are active in this step, by hash."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since, found, held = reached.value, {}, 0
+        since, found, held = _opened(reached), {}, 0
 
         def counted() -> Iterator[pa.RecordBatch]:
             for size, keys in found.items():
@@ -101,7 +111,7 @@ def _named(longest: int, reached):
     """Count frequent phrases by their text; the phrase without words stands for all words."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since = reached.value
+        since = _opened(reached)
         for batch in batches:
             tongues = batch.column(1).to_numpy().view(np.uint64)
             for begin, end, data, offsets in text_slices(batch.column(0), _TEXT):
@@ -148,10 +158,11 @@ def frequent_phrases(texts: DataFrame, *, least: int = 10, longest: int = 3, sha
     since = np.full(1 << SLOT_BITS, _NEVER, np.uint8)
     step, last = 0, 0
     while step < shards or step <= last + shards:
-        reached = spark.sparkContext.broadcast(since)
+        reached = spark.sparkContext.broadcast(_packed(since))
         given = stored.where(F.col("shard") == step % shards).select("text", "tongue")
         found = given.mapInArrow(_scan(step, shards, longest, reached), "key long, size byte, n long")
         found.groupBy("key", "size").agg(F.sum("n").alias("n")).write.option("compression", "zstd").parquet(f"{folder}/step={step}")
+        reached.destroy()
         # No phrase is counted for longer than one cycle.
         cycle = [f"{folder}/step={s}" for s in range(max(0, step - shards + 1), step + 1)]
         often = spark.read.schema("key long, size byte, n long").parquet(*cycle).groupBy("key", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
@@ -163,9 +174,11 @@ def frequent_phrases(texts: DataFrame, *, least: int = 10, longest: int = 3, sha
         if (size[new] < longest).any():
             last = step
         step += 1
-    reached = spark.sparkContext.broadcast(since)
+    reached = spark.sparkContext.broadcast(_packed(since))
     named = stored.select("text", "tongue", "lang").mapInArrow(_named(longest, reached), "lang string, phrase string, size byte, n long")
-    return cut(named.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0)))
+    frequent = cut(named.groupBy("lang", "phrase", "size").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0)))
+    reached.destroy()
+    return frequent
 
 
 def _exact(name: str) -> Column:
