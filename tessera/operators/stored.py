@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from tessera.session import checkpoint_root
+from tessera.streaming import bucketed
 
 
 class BadSourceKey(ValueError):
@@ -34,25 +33,42 @@ def insert_values(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def save_keyed(rows: DataFrame, path: str, keys: Sequence[str], buckets: int = 16) -> DataFrame:
+    """Store ``rows`` as a new table that ``merge_upsert`` can change by ``keys``; returns the table."""
+    spark = rows.sparkSession
+    bucketed.keep_bucket_count(spark, path, buckets)
+    bucketed.replace_buckets(spark, rows.withColumn(bucketed.BUCKET, bucketed.bucket_of(keys, buckets)), path, range(buckets))
+    return bucketed.read_current(spark, path)
+
+
 def merge_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of either table; a key in ``source`` takes all its values from there.  Columns match by name."""
-    counted = source.groupBy(*keys).count()
+    return target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns).unionByName(source.select(*target.columns))
+
+
+def check_keys(source: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse source rows with a NULL in their key, or with a key that occurs twice."""
     missing = F.lit(False)
     for k in keys:
         missing |= F.col(k).isNull()
-    if bad := counted.where(missing | (F.col("count") > 1)).limit(5).collect():
+    if bad := source.groupBy(*keys).count().where(missing | (F.col("count") > 1)).limit(5).collect():
         raise BadSourceKey(f"source keys {list(keys)} are NULL or repeated, for example {[tuple(r)[:-1] for r in bad]}")
-    return target.join(source.select(*keys), list(keys), "left_anti").select(*target.columns).unionByName(source.select(*target.columns))
 
 
-def merge_upsert(source: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
-    """Upsert ``source`` into the table at ``path`` and return the table.
+def merge_upsert(source: DataFrame, path: str, keys: Sequence[str], buckets: int = 16) -> DataFrame:
+    """Upsert ``source`` into the table at ``path``, stored by ``save_keyed`` with the same keys, and return the table.
 
-    The merged rows are written to the shared checkpoint folder first, as a table can't be read and replaced at once.
-    A bad source key is refused before anything is written.
+    Only the buckets that hold a source key are read and written anew, and readers switch over to them in one step.  A bad
+    source key is refused before anything is written; a stop on the way leaves the table as it was.
     """
     spark = source.sparkSession
-    staged = f"{checkpoint_root(spark)}/tessera/merged-{uuid.uuid4().hex[:12]}"
-    merge_rows(spark.read.parquet(path), source, keys).write.parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    check_keys(source, keys)
+    bucketed.keep_bucket_count(spark, path, buckets)
+    target = bucketed.read_current(spark, path)
+    # In the types of the table, on which the place of a key depends.
+    source = source.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema])
+    source = source.withColumn(bucketed.BUCKET, bucketed.bucket_of(keys, buckets))
+    if touched := bucketed.touched_buckets(source):
+        merged = merge_rows(bucketed.read_buckets(spark, path, touched), source, keys)
+        bucketed.replace_buckets(spark, merged, path, touched)
+    return bucketed.read_current(spark, path)

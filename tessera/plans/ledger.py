@@ -142,5 +142,5 @@ def insert_values(spark: SparkSession, root: str, version: int = 20) -> DataFram
 def merge_upsert(spark: SparkSession, root: str, version: int = 20) -> DataFrame:
     """Upsert the latest ledger into a stored table of the ledger as it stood after ``version``."""
     log, path = _log(spark, root), work_dir(spark, "ledger-merge")
-    history.state_as_of(log, version, KEY).write.parquet(path)
+    stored.save_keyed(history.state_as_of(log, version, KEY), path, [KEY])
     return stored.merge_upsert(history.latest_state(log, KEY), path, [KEY])

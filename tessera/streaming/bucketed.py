@@ -1,32 +1,34 @@
-"""Bucketed tables kept current without MERGE: recompute the touched buckets and overwrite only those.
-
-A table is stored partitioned by ``bucket = pmod(xxhash64(key), buckets)``.
-An update computes the new content of every bucket it touches from the
-source of truth, writes it to a staging folder first (Spark will not
-overwrite a table that the same query reads), then swaps it in with dynamic
-partition overwrite, which leaves untouched buckets as they are.  A bucket
-that becomes empty keeps one marker row so that its partition is still
-replaced; readers drop marker rows.
+"""Bucketed tables kept current without MERGE: write new versions of the touched buckets, then switch readers over at once.
+
+Rows lie in ``bucket = pmod(xxhash64(key), buckets)``.  An update writes the full new content of the buckets it touches to a
+new folder ``version=<random id>`` and then publishes a manifest: a small file that names the folder of every bucket.
+Readers follow the newest manifest, so they see all of an update or nothing of it.  A job that stops on the way leaves a folder
+that nobody reads, and the rows of the last manifest stay as they were.  Other buckets are neither read nor written.
+
+Superseded folders are kept, since a running query may still read them; ``unused_folders`` lists them for a clean-up.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from tessera.session import checkpoint_root
+from pyspark.sql.types import StructType
 
 BUCKET = "bucket"
-MARKER = "_marker"
 
 
 class BucketCountChanged(ValueError):
     """The table was written with another number of buckets, so its rows would be looked for in the wrong ones."""
 
 
+class ChangedMeanwhile(RuntimeError):
+    """Another job published a version of the table since this one read it."""
+
+
 def keep_bucket_count(spark: SparkSession, path: str, buckets: int) -> None:
     """Record the bucket count of the table at ``path`` beside it, or refuse a count that differs from the recorded one."""
     record = f"{path}-buckets"
@@ -41,45 +43,87 @@ def bucket_of(key: str | Sequence[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _at(spark: SparkSession, path: str):
+    """A path and its file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    place, files = _at(spark, path)
+    return files.exists(place)
+
+
+def _names(spark: SparkSession, path: str) -> list[str]:
+    place, files = _at(spark, path)
+    return sorted(s.getPath().getName() for s in files.listStatus(place)) if files.exists(place) else []
 
 
-def read_buckets(spark: SparkSession, path: str, touched: Sequence[int], *, markers: bool = False) -> DataFrame | None:
-    """Rows of the given buckets (partition pruning reads only their folders); None when the table is new."""
-    if not exists(spark, path):
+def manifest(spark: SparkSession, path: str) -> dict | None:
+    """The newest manifest of the table: ``number``, ``schema``, and ``folders`` by bucket; None when the table is new."""
+    numbers = [n for n in _names(spark, f"{path}/_manifests") if n.endswith(".json")]
+    if not numbers:
         return None
-    df = spark.read.parquet(path).where(F.col(BUCKET).isin(list(touched)))
-    return df if markers else df.where(~F.col(MARKER)).drop(MARKER)
+    text = spark.read.text(f"{path}/_manifests/{numbers[-1]}", wholetext=True).first()[0]
+    return {"number": int(numbers[-1][:-5]), **json.loads(text)}
+
+
+def _publish(spark: SparkSession, path: str, number: int, content: dict) -> None:
+    """Write the manifest aside and give it its name in one step, which fails if that name is taken."""
+    target, files = _at(spark, f"{path}/_manifests/{number:012}.json")
+    draft, _ = _at(spark, f"{path}/_manifests/draft-{uuid.uuid4().hex}")
+    stream = files.create(draft, False)
+    stream.write(bytearray(json.dumps(content).encode()))
+    stream.close()
+    if files.exists(target) or not files.rename(draft, target):
+        raise ChangedMeanwhile(f"{path}: version {number} is there already")
+
+
+def _read(spark: SparkSession, path: str, found: dict, buckets: Sequence[int] | None) -> DataFrame:
+    schema = StructType.fromJson(found["schema"])
+    wanted = found["folders"] if buckets is None else {str(b) for b in buckets} & found["folders"].keys()
+    folders = [f"{path}/{found['folders'][b]}/{BUCKET}={b}" for b in sorted(wanted, key=int)]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+
+
+def read_buckets(spark: SparkSession, path: str, touched: Sequence[int]) -> DataFrame | None:
+    """Rows of the given buckets, with ``bucket``; None when the table is new."""
+    found = manifest(spark, path)
+    return found and _read(spark, path, found, touched)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The whole table without marker rows or the bucket column."""
-    return spark.read.parquet(path).where(~F.col(MARKER)).drop(MARKER, BUCKET)
+    """The whole table without the bucket column."""
+    found = manifest(spark, path)
+    if found is None:
+        raise FileNotFoundError(f"no table at {path}")
+    return _read(spark, path, found, None).drop(BUCKET)
 
 
 def replace_buckets(spark: SparkSession, content: DataFrame, path: str, touched: Sequence[int]) -> None:
-    """Make ``content`` (with a ``bucket`` column) the full new content of the ``touched`` buckets of ``path``."""
-    schema_cols = [c for c in content.columns if c != BUCKET]
-    rows = content.withColumn(MARKER, F.lit(False))
-    markers = spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").select(
-        *[F.lit(None).cast(content.schema[c].dataType).alias(c) for c in schema_cols], BUCKET, F.lit(True).alias(MARKER)
-    )
-    staged = f"{checkpoint_root(spark)}/tessera/staging-{uuid.uuid4().hex[:12]}"
-    rows.select(*schema_cols, BUCKET, MARKER).unionByName(markers).write.mode("errorifexists").parquet(staged)
-    (
-        spark.read.parquet(staged)
-        # Rows of a bucket go together, but a large bucket is split over several tasks and files.
-        .hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+    """Make ``content`` (with a ``bucket`` column) the full new content of the ``touched`` buckets of ``path``.
+
+    ``content`` may read the table itself.  A bucket without rows disappears from the manifest.
+    """
+    before = manifest(spark, path) or {"number": -1, "folders": {}}
+    folder = f"version={uuid.uuid4().hex}"
+    # Rows of a bucket go together, but a large bucket is split over several tasks and files.
+    content.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(f"{path}/{folder}")
+    written = {n.split("=")[1] for n in _names(spark, f"{path}/{folder}") if n.startswith(f"{BUCKET}=")}
+    kept = {b: f for b, f in before["folders"].items() if int(b) not in set(touched)}
+    schema = StructType([f for f in content.schema if f.name != BUCKET]).add(BUCKET, "integer")
+    _publish(spark, path, before["number"] + 1, {"schema": schema.jsonValue(), "folders": kept | dict.fromkeys(written, folder)})
 
 
 def touched_buckets(df: DataFrame) -> list[int]:
     """Distinct buckets of a micro-batch (at most the bucket count reaches the driver)."""
     return sorted(r[BUCKET] for r in df.select(BUCKET).distinct().collect())
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """Version folders that the newest manifest doesn't name; they can go once no query reads them and no update is running."""
+    found = manifest(spark, path) or {"folders": {}}
+    used = set(found["folders"].values())
+    return [f"{path}/{n}" for n in _names(spark, path) if n.startswith("version=") and n not in used]

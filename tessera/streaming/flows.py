@@ -3,8 +3,6 @@
 An append flow streams the new files of one Parquet table through a
 stateless transform into another, matching columns by name; the checkpoint
 makes it exactly-once, and ``availableNow`` drains what is there and stops.
-Rule violations can be counted on the way with ``observe``, which reports per
-micro-batch without a second pass over the data.
 """
 
 from __future__ import annotations
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.operators import cdc
-from tessera.operators.quality import Rule, passes
+from tessera.operators.quality import Rule, expect_or_drop, passes
 from tessera.streaming.ingest import drain
 
 
@@ -38,38 +36,41 @@ def append_flow(
     drain(out, target, checkpoint)
 
 
-def count_violations(df: DataFrame, rules: Sequence[Rule], name: str) -> DataFrame:
-    """Attach per-rule violation counts to a (streaming or batch) DataFrame as named observed metrics."""
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    metrics += [F.count_if(~passes(pred)).alias(rule) for rule, pred in rules]
-    return df.observe(name, *metrics)
-
-
-def clean_feed_flow(spark: SparkSession, bronze: str, target: str, checkpoint: str) -> dict[str, int]:
-    """Append flow from the bronze customer feed to the clean change table; returns the drop counts per rule."""
-    schema = spark.read.parquet(bronze).schema
-    name = "customer_feed_clean_rules"
-    totals: dict[str, int] = {}
-
-    def transform(rows: DataFrame) -> DataFrame:
-        return cdc.clean_feed(count_violations(rows, cdc.clean_rules(), name))
-
-    rows = spark.readStream.schema(schema).parquet(bronze)
-    query = (
-        transform(rows).writeStream.format("parquet")
-        .option("path", target).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
-    )
+def counted_flow(
+    spark: SparkSession, source: str, rules: Sequence[Rule], target: str, checkpoint: str,
+    *, each: Callable[[DataFrame], DataFrame] = lambda rows: rows, by: str = "source_file", files_per_batch: int | None = None,
+) -> None:
+    """Stream new rows of the ``source`` table into ``<target>/rows`` if they pass all ``rules``, and count what is dropped.
+
+    Passing rows go through ``each`` first.  ``<target>/counts`` has, for every value of ``by`` and every rule, the ``rows``
+    read, the ``violations`` of the rule (a NULL result is one) and the rows ``kept``.  Rows and counts of a micro-batch have a
+    folder of their own, which a replay writes again, so that they count once however often the flow stops.
+    """
+    reader = spark.readStream.schema(spark.read.parquet(source).schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", str(files_per_batch))
+
+    def load(batch: DataFrame, number: int) -> None:
+        each(expect_or_drop(batch, rules)).write.mode("overwrite").parquet(f"{target}/rows/batch={number}")
+        good = F.lit(True)
+        for _, rule in rules:
+            good &= passes(rule)
+        totals = [F.count(F.lit(1)).alias("rows"), F.count_if(good).alias("kept")]
+        totals += [F.count_if(~passes(rule)).alias(f"_{i}") for i, (_, rule) in enumerate(rules)]
+        failed = ", ".join(f"'{name}', _{i}" for i, (name, _) in enumerate(rules))
+        counts = batch.groupBy(by).agg(*totals).select(by, F.expr(f"stack({len(rules)}, {failed}) as (rule, violations)"), "rows", "kept")
+        counts.select(by, "rule", "rows", "violations", "kept").coalesce(1).write.mode("overwrite").parquet(f"{target}/counts/batch={number}")
+
+    query = reader.parquet(source).writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    for progress in query.recentProgress:
-        observed = progress.observedMetrics.get(name)
-        if observed is None:
-            continue
-        for key, value in observed.asDict().items():
-            totals[key] = totals.get(key, 0) + int(value)
-    return totals
+
+
+def clean_feed_flow(spark: SparkSession, bronze: str, target: str, checkpoint: str, files_per_batch: int | None = None) -> DataFrame:
+    """Append flow from the bronze customer feed to the clean change table ``<target>/rows``; returns all counts so far."""
+    counted_flow(spark, bronze, cdc.clean_rules(), target, checkpoint, each=cdc.typed_feed, files_per_batch=files_per_batch)
+    return spark.read.parquet(f"{target}/counts").drop("batch")
 
 
 def refresh_view(query: DataFrame, target: str) -> DataFrame:

@@ -9,7 +9,7 @@ commit log, so readers of the target only see committed files.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,6 +49,32 @@ def drain(df: DataFrame, target: str, checkpoint: str, *, max_files: int | None
         raise query.exception()
 
 
+def csv_batches(
+    spark: SparkSession, landing: str, checkpoint: str, columns: dict[str, str], each: Callable[[DataFrame, int], None],
+    *, glob: str = "*.csv", max_files_per_trigger: int | None = None,
+) -> None:
+    """Hand every micro-batch of new CSV files to ``each``, with its number, then stop.
+
+    Rows have ``columns`` (name and type), matched by the names in their own file's header, and ``_path`` and ``_file``.
+    """
+    reader = spark.readStream.format("text").option("pathGlobFilter", glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+
+    def parse(lines: DataFrame, number: int) -> None:
+        # One name for each new file, which the stream's own log holds on the driver, too.
+        paths = [r[0] for r in lines.select("_path").distinct().collect()]
+        headers = dict(zip((p.rsplit("/", 1)[-1] for p in paths), first_lines(spark, paths), strict=True))
+        if headers:
+            each(parsed_by_header(lines, headers, columns), number)
+
+    lines = reader.load(landing).select("value", decoded_path().alias("_path"))
+    query = lines.writeStream.foreachBatch(parse).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def ingest_csv(
     spark: SparkSession,
     landing: str,
@@ -57,19 +83,22 @@ def ingest_csv(
     schema: StructType | str,
     *,
     file_column: str | None = "source_file",
-    relative_names: bool = False,
     glob: str = "*.csv",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Ingest new CSV files (header row, schema pinned) into ``target``, naming each row's file."""
-    reader = spark.readStream.format("csv").schema(schema).option("header", "true").option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.load(landing)
-    if file_column:
-        name = relative_file_path(spark, landing) if relative_names else F.col("_metadata.file_name")
-        df = df.withColumn(file_column, name)
-    drain(df, target, checkpoint)
+    """Ingest new CSV files (header row, types pinned by ``schema``) into ``target``, naming each row's file.
+
+    Columns match by name, wherever they stand in a file's header; those that a file lacks are NULL.  Each micro-batch has a
+    folder ``batch=<number>`` of its own, which a replay writes again.
+    """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def each(rows: DataFrame, number: int) -> None:
+        rows = rows.withColumn(file_column, F.col("_file")) if file_column else rows
+        rows.drop("_path", "_file").write.mode("overwrite").parquet(f"{target}/batch={number}")
+
+    types = {f.name: f.dataType.simpleString() for f in schema}
+    csv_batches(spark, landing, checkpoint, types, each, glob=glob, max_files_per_trigger=max_files_per_trigger)
 
 
 def ingest_json(
@@ -145,7 +174,8 @@ def first_lines(spark: SparkSession, files: Sequence[str], limit: int = 1 << 16)
         stream = path.getFileSystem(conf).open(path)
         try:
             reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"), limit)
-            out.append(reader.readLine() or "")
+            # Some programs start a file with a byte order mark, which is no part of the first name.
+            out.append((reader.readLine() or "").lstrip("\ufeff"))
         finally:
             stream.close()
     return out
@@ -153,21 +183,21 @@ def first_lines(spark: SparkSession, files: Sequence[str], limit: int = 1 << 16)
 
 def header_columns(header: str) -> list[str]:
     """Column names of a CSV header line."""
-    return [h.strip().strip('"') for h in header.lstrip("\ufeff").split(",")]
+    return [h.strip().strip('"') for h in header.split(",")]
 
 
 def parsed_by_header(lines: DataFrame, headers: dict[str, str], columns: dict[str, str]) -> DataFrame:
     """Parse CSV lines by the names in their own file's header.
 
-    ``lines`` has ``value`` and ``_metadata``; ``headers`` gives the header line of every file name.  Columns that a file
+    ``lines`` has ``value`` and ``_path``; ``headers`` gives the header line of every file name.  Columns that a file
     lacks are NULL.  A file that landed after the headers were read fails the run, which leaves it for the next one.
     """
     spark = lines.sparkSession
     known = spark.createDataFrame(list(headers.items()), "_file string, _header string")
-    rows = lines.select("value", decoded_path().alias("_path")).withColumn("_file", F.regexp_extract("_path", "([^/]+)$", 1))
+    rows = lines.withColumn("_file", F.regexp_extract("_path", "([^/]+)$", 1))
     rows = rows.join(known, "_file", "left")
     unknown = F.raise_error(F.concat(F.lit("no header was read for "), F.col("_file"))).cast("string")
-    rows = rows.withColumn("_header", F.coalesce("_header", unknown)).where("value <> _header and value <> ''")
+    rows = rows.withColumn("_header", F.coalesce("_header", unknown)).where(F.ltrim("value", F.lit("\ufeff")) != F.col("_header")).where("value <> ''")
     parsed = []
     for header in dict.fromkeys(headers.values()):
         names = header_columns(header)
@@ -209,7 +239,7 @@ def evolve_and_ingest(
         names += [c for c in header_columns(header) if c and c not in names]
     if not names:
         return [file_column]
-    lines = spark.readStream.format("text").option("pathGlobFilter", "*.csv").load(landing)
+    lines = spark.readStream.format("text").option("pathGlobFilter", "*.csv").load(landing).select("value", decoded_path().alias("_path"))
     rows = parsed_by_header(lines, headers, {c: types.get(c, "string") for c in names})
     drain(rows.withColumn(file_column, F.col("_file")).drop("_file", "_path"), target, checkpoint)
     return names + [file_column]

@@ -5,7 +5,8 @@ One checkpointed stream reads new purchase files.  Each micro-batch
   2. upserts the latest version of each transaction into bucketed silver
      (later file wins, independent of the order files arrive in),
   3. recomputes gold from all of silver.
-Every step is idempotent, so a replayed or resumed batch leaves the tables unchanged.
+Every step is idempotent, so a replayed or resumed batch leaves the tables unchanged.  Silver switches to a batch's rows in one
+step, so a stop at any point loses none.
 """
 
 from __future__ import annotations
@@ -18,13 +19,12 @@ from pyspark.sql import functions as F
 from tessera.operators import marts
 from tessera.operators.keyed import latest_per_key
 from tessera.operators.purchases import PURCHASE_COLUMNS, silver_order, silver_valid
-from tessera.streaming import bucketed
+from tessera.streaming import bucketed, ingest
 
 CSV_TYPES = {
     "transaction_id": "bigint", "customer_id": "bigint", "product_id": "bigint", "store_id": "bigint",
     "quantity": "int", "transaction_date": "date", "total_price": "double", "channel": "string",
 }
-CSV_SCHEMA = ", ".join(f"{c} {t}" for c, t in CSV_TYPES.items())
 
 
 @dataclass
@@ -78,20 +78,11 @@ def load_increment(spark: SparkSession, landing: str, paths: MedallionPaths, pro
 
     def each(batch: DataFrame, batch_id: int) -> None:
         folder = f"{paths.bronze}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(folder)
+        batch.withColumn("source_file", F.col("_file")).select(*PURCHASE_COLUMNS).write.mode("overwrite").parquet(folder)
         if upsert_silver(spark, spark.read.parquet(folder), paths, buckets):
             recompute_gold(spark, paths, products)
 
-    stream = (
-        spark.readStream.format("csv").schema(CSV_SCHEMA).option("header", "true").option("pathGlobFilter", "*.csv").load(landing)
-        .withColumn("source_file", F.col("_metadata.file_name"))
-    )
-    query = (
-        stream.writeStream.foreachBatch(each).option("checkpointLocation", paths.checkpoint).trigger(availableNow=True).start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    ingest.csv_batches(spark, landing, paths.checkpoint, CSV_TYPES, each)
 
 
 def read_gold(spark: SparkSession, paths: MedallionPaths) -> DataFrame:

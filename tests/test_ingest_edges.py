@@ -23,6 +23,27 @@ def test_csv_columns_match_by_name(spark, tmp_path):
     assert sorted(map(tuple, rows)) == [(1, 10, None, "1.csv"), (2, 7, "web, new", "a b+2.csv"), (3, 9, None, "3.csv")]
 
 
+def test_pinned_columns_match_by_name(spark, tmp_path):
+    landing, out = tmp_path / "in", f"{tmp_path}/out"
+    landing.mkdir()
+    (landing / "1.csv").write_text("qty,id\n5,1\n", encoding="utf-8-sig")
+    (landing / "2 +é.csv").write_text("id,note,qty\r\n2,x,\r\n")
+    for _ in range(2):
+        ingest.ingest_csv(spark, str(landing), f"{out}/t", f"{out}/c", "id bigint, name string, qty int")
+    (landing / "3.csv").write_text("id,name\n3,c\n")
+    ingest.ingest_csv(spark, str(landing), f"{out}/t", f"{out}/c", "id bigint, name string, qty int")
+    rows = ingest.read_table(spark, f"{out}/t").select("id", "name", "qty", "source_file").collect()
+    assert sorted(map(tuple, rows)) == [(1, None, 5, "1.csv"), (2, None, None, "2 +é.csv"), (3, "c", None, "3.csv")]
+
+
+def test_a_byte_order_mark_adds_no_row(spark, tmp_path):
+    landing, types = tmp_path / "in", {"id": "bigint", "qty": "int"}
+    landing.mkdir()
+    (landing / "1.csv").write_text("id,qty\n1,10\n", encoding="utf-8-sig")
+    ingest.evolve_and_ingest(spark, str(landing), f"{tmp_path}/t", f"{tmp_path}/c", [f"{landing}/1.csv"], types)
+    assert [tuple(r) for r in ingest.read_table(spark, f"{tmp_path}/t").select("id", "qty").collect()] == [(1, 10)]
+
+
 def test_compaction_keeps_rows_without_a_partition_value(spark, tmp_path):
     rows = spark.createDataFrame([(1, "x"), (2, None), (3, None)], "id long, day string")
     write_compacted(rows, "day", f"{tmp_path}/t", rows_per_file=1, tiebreak=["id"])
