@@ -230,6 +230,28 @@ def rfm_segments(silver: DataFrame) -> DataFrame:
     )
 
 
+def segment_traits(sales: DataFrame, segments: DataFrame, segment: str) -> DataFrame:
+    """Customers per trait and value, inside ``segment`` and outside it, with their shares and the lift between them.
+
+    ``sales`` are enriched sales, ``segments`` has ``customer_id`` and ``segment``.  Missing values are a value of their own.
+    """
+    spent = sales.groupBy("customer_id", "category").agg(F.sum("total_price").alias("spent"), *[F.max(c).alias(c) for c in ("age", "gender", "membership")])
+    # The most spent comes first, then the smaller name.
+    best = F.min(F.when(F.col("category").isNotNull(), F.struct((-F.col("spent")).alias("less"), "category")))["category"]
+    people = spent.groupBy("customer_id").agg(best.alias("top_category"), *[F.max(c).alias(c) for c in ("age", "gender", "membership")])
+    values = {"age_band": (F.floor(F.col("age") / 10) * 10).cast("string"), "gender": F.col("gender"), "membership": F.col("membership"), "top_category": F.col("top_category")}
+    member = (F.col("segment") == segment).alias("member")
+    traits = F.explode(F.array(*[F.struct(F.lit(k).alias("trait"), v.alias("value")) for k, v in values.items()])).alias("t")
+    listed = segments.select("customer_id", member).join(people, "customer_id", "left").select("member", traits)
+    counts = listed.groupBy("t.trait", "t.value").agg(F.count_if("member").alias("vip_customers"), F.count_if(~F.col("member")).alias("other_customers"))
+    inside, outside = segments.agg(F.count_if(F.col("segment") == segment), F.count_if(F.col("segment") != segment)).first()
+    shares = counts.withColumns({
+        "vip_share": F.try_divide(F.col("vip_customers").cast("double"), F.lit(float(inside))),
+        "other_share": F.try_divide(F.col("other_customers").cast("double"), F.lit(float(outside))),
+    })
+    return shares.withColumn("lift", F.try_divide("vip_share", "other_share"))
+
+
 def customer_ltv(silver: DataFrame, horizon_months: int = 12) -> DataFrame:
     per = silver.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("transactions"),

@@ -76,16 +76,62 @@ def name_key(reader: WordReader, name: str) -> Column:
     return keys(F.col(name))
 
 
+def shortened(key: str, errors: int) -> list[str]:
+    """``key`` and all that is left of it without one to ``errors`` of its characters."""
+    found = latest = {key}
+    for _ in range(errors):
+        latest = {k[:i] + k[i + 1 :] for k in latest for i in range(len(k))}
+        found = found | latest
+    return sorted(found)
+
+
+def allowed_errors(length: int) -> int:
+    """Typing errors that a name may have: none in short ones, where they would make another name, and two in long ones."""
+    return 0 if length < 6 else 1 if length < 10 else 2
+
+
+def nearest_keys(unknown: DataFrame, official: DataFrame) -> DataFrame:
+    """For each ``_key`` of ``unknown``, the official key with the fewest typing errors: ``_key``, ``_near`` and ``errors``.
+
+    Two names at most n errors apart agree once each has lost at most n characters, so they meet in an equi-join on what is
+    left, and the edit distance decides.  Digits must be equal: a name with another number is another product.  Ties go to
+    the smaller master id.
+    """
+
+    @F.pandas_udf("array<string>")
+    def variants(keys: pd.Series) -> pd.Series:
+        return keys.map(lambda k: shortened(k, allowed_errors(len(k))))
+
+    def spelled(df: DataFrame, *columns: str) -> DataFrame:
+        return df.select("*", F.regexp_replace("_key", "[^0-9]", "").alias("_digits")).select(*columns, "_digits", F.explode(variants("_key")).alias("_left"))
+
+    left = spelled(unknown.select("_key").distinct(), "_key")
+    right = spelled(official, "_key", "master_id").withColumnRenamed("_key", "_near")
+    errors = F.levenshtein("_key", "_near")
+    shorter = F.least(F.length("_key"), F.length("_near"))
+    most = F.when(shorter < 6, 0).when(shorter < 10, 1).otherwise(2)
+    met = left.join(right, ["_digits", "_left"]).select("_key", "_near", "master_id", errors.alias("errors")).where(F.col("errors") <= most)
+    return met.groupBy("_key").agg(F.min(F.struct("errors", "master_id", "_near")).alias("_b")).select("_key", "_b._near", "_b.errors")
+
+
 def match_master(normalized: DataFrame, masters: DataFrame, aliases: DataFrame) -> DataFrame:
     """Every normalized product with its master record, or NULLs when no master has its name.
 
-    A master registered twice counts under its smallest id.  ``name_distance`` is the edit distance of the two names.
+    Names that no master has as they are may hold a few typing errors.  A master registered twice counts under its smallest
+    id.  ``name_distance`` is the edit distance of the two names.
     """
     reader = word_reader(aliases)
     official = masters.select("master_id", "master_name", name_key(reader, "master_name").alias("_key")).where("_key is not null")
     official = official.groupBy("_key").agg(F.min(F.struct("master_id", "master_name")).alias("_m")).select("_key", "_m.*")
-    named = normalized.withColumn("_key", name_key(reader, "original_name"))
-    return named.join(official, "_key", "left").select(
+    # Each spelling is read once, however many products have it.
+    keys = normalized.select("original_name").distinct().withColumn("_key", name_key(reader, "original_name"))
+    exact = keys.join(official, "_key", "left")
+    near = nearest_keys(exact.where("master_id is null and _key is not null"), official)
+    mended = near.join(official.withColumnRenamed("_key", "_near"), "_near").select("_key", F.struct("master_id", "master_name").alias("_n"))
+    found = exact.join(mended, "_key", "left").select(
+        "original_name", F.coalesce("master_id", "_n.master_id").alias("master_id"), F.coalesce("master_name", "_n.master_name").alias("master_name")
+    )
+    return normalized.join(found, "original_name", "left").select(
         "product_id", "original_name", "normalized_name", "master_id", "master_name",
         F.levenshtein("original_name", "master_name").alias("name_distance"),
     )

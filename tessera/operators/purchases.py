@@ -86,6 +86,22 @@ def drop_price_outliers(silver: DataFrame, reach: float = 1.5) -> DataFrame:
     return silver.where(F.col("total_price").cast("double").between(q1 - spread, q3 + spread))
 
 
+def judge_prices(silver: DataFrame, products: DataFrame, low: float | None = 0.7, high: float | None = 1.03) -> DataFrame:
+    """Silver rows with their list ``price``, the ``ratio`` of the paid unit price to it, and the ``side`` of the band they lie on.
+
+    ``side`` is below, above, or NULL inside the band, whose bounds belong to it; None leaves a side open.  Sales of products
+    without a positive list price can't be judged and count as inside.
+    """
+    listed = products.select("product_id", F.col("price").cast("double").alias("price"))
+    priced = F.when(F.col("price") > 0, F.col("total_price").cast("double") / F.col("quantity") / F.col("price"))
+    side = F.lit(None).cast("string")
+    if high is not None:
+        side = F.when(F.col("ratio") > high, "above").otherwise(side)
+    if low is not None:
+        side = F.when(F.col("ratio") < low, "below").otherwise(side)
+    return silver.join(listed, "product_id", "left").withColumn("ratio", F.round(priced, 6)).withColumn("side", side)
+
+
 def rollback_changes(purchases: DataFrame, taken: Column) -> DataFrame:
     """Transactions whose silver row changes when the ``taken`` rows are treated as never landed.
 

@@ -234,6 +234,28 @@ def clean_monthly_sales(
     return spark.read.parquet(f"{out}/gold")
 
 
+def price_band_outliers(
+    spark: SparkSession, root: str, low: float | None = 0.7, high: float | None = 1.03, out: str | None = None
+) -> DataFrame:
+    """Sales whose paid unit price is outside ``low`` to ``high`` times the list price.
+
+    All other silver rows are written to ``<out>/accepted``, and the returned ones to ``<out>/outliers``.
+    """
+    t, out = Tables(spark, root), out or work_dir(spark, "price-band")
+    judged = pur.judge_prices(_silver(t), t.products, low, high).checkpoint(eager=True)
+    judged.where("side is null").select(*pur.PURCHASE_COLUMNS).write.mode("overwrite").parquet(f"{out}/accepted")
+    columns = ["transaction_id", "product_id", "quantity", "total_price", "price", "ratio", "side"]
+    judged.where("side is not null").select(*columns).write.mode("overwrite").parquet(f"{out}/outliers")
+    return spark.read.parquet(f"{out}/outliers")
+
+
+def vip_traits(spark: SparkSession, root: str) -> DataFrame:
+    """How common each age band, gender, membership and favourite category is among VIPs and among all others."""
+    t = Tables(spark, root)
+    silver = stored_silver(spark, t)
+    return marts.segment_traits(marts.enrich(silver, t.shoppers, t.products, t.stores), marts.rfm_segments(silver), "VIP")
+
+
 def shopper_cleanse(spark: SparkSession, root: str) -> DataFrame:
     return marts.cleanse_shoppers(Tables(spark, root).shoppers).select("customer_id", "name", "age", "gender", "membership")
 

@@ -316,3 +316,29 @@ SELECT transaction_id, CASE WHEN transaction_id IN (SELECT transaction_id FROM b
        customer_id, product_id, store_id, quantity, transaction_date, total_price, channel, source_file
 FROM (SELECT * FROM a EXCEPT SELECT * FROM b)
 """
+
+PRICE_BAND_OUTLIERS = f"""
+WITH judged AS (
+    SELECT s.transaction_id, s.product_id, s.quantity, s.total_price, p.price,
+           round(CASE WHEN p.price > 0 THEN CAST(s.total_price AS DOUBLE) / s.quantity / p.price END, 6) AS ratio
+    FROM ({SILVER_PURCHASES}) s LEFT JOIN products p USING (product_id))
+SELECT *, CASE WHEN ratio < 0.7 THEN 'below' ELSE 'above' END AS side FROM judged WHERE ratio < 0.7 OR ratio > 1.03
+"""
+
+VIP_TRAITS = f"""
+WITH groups AS (SELECT customer_id, segment = 'VIP' AS vip FROM ({RFM_SEGMENTS})),
+sales AS (SELECT * FROM ({SALES_ENRICHED})),
+people AS (SELECT DISTINCT customer_id, age, gender, membership FROM sales),
+spent AS (SELECT customer_id, category, sum(total_price) AS spent FROM sales WHERE category IS NOT NULL GROUP BY ALL),
+tops AS (SELECT customer_id, category FROM spent QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY spent DESC, category) = 1),
+traits AS (
+    SELECT vip, 'age_band' AS trait, CAST(CAST(floor(age / 10) * 10 AS BIGINT) AS VARCHAR) AS value FROM groups JOIN people USING (customer_id)
+    UNION ALL SELECT vip, 'gender', gender FROM groups JOIN people USING (customer_id)
+    UNION ALL SELECT vip, 'membership', membership FROM groups JOIN people USING (customer_id)
+    UNION ALL SELECT vip, 'top_category', category FROM groups LEFT JOIN tops USING (customer_id)),
+counts AS (SELECT trait, value, count(*) FILTER (vip) AS vip_customers, count(*) FILTER (NOT vip) AS other_customers FROM traits GROUP BY trait, value),
+sizes AS (SELECT nullif(count(*) FILTER (vip), 0) AS vips, nullif(count(*) FILTER (NOT vip), 0) AS others FROM groups)
+SELECT trait, value, vip_customers, other_customers, vip_customers / vips AS vip_share, other_customers / others AS other_share,
+       (vip_customers / vips) / nullif(other_customers / others, 0) AS lift
+FROM counts, sizes
+"""

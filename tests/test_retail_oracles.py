@@ -33,6 +33,8 @@ CASES = [
     ("shopper_cleanse", retail_sql.SHOPPER_CLEANSE),
     ("row_ids", retail_sql.ROW_IDS),
     ("retail_load_rollback", retail_sql.RETAIL_LOAD_ROLLBACK),
+    ("price_band_outliers", retail_sql.PRICE_BAND_OUTLIERS),
+    ("vip_traits", retail_sql.VIP_TRAITS),
 ]
 
 
@@ -41,3 +43,12 @@ CASES = [
 def test_matches_sql(spark, name, sql, sf):
     root = data_root(sf)
     assert_same(getattr(retail, name)(spark, root), root, sql)
+
+
+def test_an_open_price_band(spark, scratch_dir):
+    root = data_root("odd")
+    rows = retail.price_band_outliers(spark, root, low=None, high=2.0, out=scratch_dir).collect()
+    assert all(r.side == "above" and r.ratio > 2 for r in rows)
+    accepted = spark.read.parquet(f"{scratch_dir}/accepted")
+    silver = retail.purchases_silver_upsert(spark, root)
+    assert accepted.columns == silver.columns and accepted.count() + len(rows) == silver.count()
