@@ -106,9 +106,12 @@ def three_one_two() -> Column:
 
 
 def repeat_to_targets(docs: DataFrame, weigh: Column, **options) -> DataFrame:
-    """The mixed corpus itself: the rows of ``docs``, each as often as the mix takes it."""
-    mixed = mix_sources(docs, weigh, **options).where("copies > 0")
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    """The mixed corpus itself: the rows of ``docs`` with all their columns, each as often as the mix takes it."""
+    # Columns that have the name of a working column step aside until the end.
+    aside = {c: fresh(docs, f"own_{c}") for c in docs.columns if c.lower() in ("size", "source_size", "target", "copies")}
+    mixed = mix_sources(docs.withColumnsRenamed(aside), weigh, **options).where("copies > 0")
+    repeated = mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(*[F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns])
 
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:

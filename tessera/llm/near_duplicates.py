@@ -26,7 +26,7 @@ REGISTERS = 128
 BASE, RATE = 1.2, 20.0
 BAND = 8
 #: The registers of each band: two different groupings of all registers.  At a similarity of 0.85 a pair agrees in a
-#: band with probability 0.3, so that all 32 bands miss it about once in 100,000 times.
+#: band with probability 0.3.  As both groupings hold the same registers, all 32 bands miss it about once in 10,000 times.
 BANDS = np.concatenate([np.arange(REGISTERS), np.random.default_rng(11).permutation(REGISTERS)]).reshape(-1, BAND)
 #: Texts that one task compares with as many others.
 BLOCK = 1000

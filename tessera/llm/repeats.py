@@ -166,4 +166,6 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         (F.coalesce(F.octet_length("text"), F.lit(0)) - F.octet_length("kept")).cast("long").alias("n_removed"),
         (F.size("removed") / 2).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.octet_length("kept").cast("long").alias("n_kept"),
+        (F.size("removed") > 0).alias("has_repeats"),
     )

@@ -22,7 +22,7 @@ FEATURE_BITS = 21
 #: Labelled texts of either class that a model is fitted on at most.
 SAMPLE = 1000
 #: Strength of the penalty on squared weights.
-RIDGE = 0.5
+RIDGE = 2.0
 #: Letters in lower case; everything else in ASCII is a blank, so that punctuation doesn't hide a word.
 _PLAIN = np.full(256, 32, np.uint8)
 _PLAIN[97:123] = _PLAIN[65:91] = np.arange(97, 123)
