@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.frames import cut
 from tessera.sources.tables import read_table
 
 #: Common notices by licence, in the usual wording.  Case and punctuation don't count.
@@ -171,6 +172,7 @@ def _in_running_text(texts: DataFrame, known: DataFrame, least: float) -> DataFr
     matched = windows.withColumn("dice", dice("own", "wanted")).where(F.col("dice") >= least)
     first = (F.col("before") + F.col("start")).alias("first")
     matched = matched.select("id", "row", first, (first + F.size("window")).alias("end"), F.array_join("window", " ").alias("notice"), "licence", "dice").distinct()
+    matched = cut(matched)
     # No window is longer than a cell, so two that overlap meet in one of the cells of their ends.
     cells = F.explode(F.array_distinct(F.array(*[F.floor(F.col(c) / reach) for c in ("first", "end")]))).alias("cell")
     one, two = matched.select("*", cells).alias("one"), matched.select("row", "first", "end", "licence", "dice", cells).alias("two")
