@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tessera.operators import history, stored
 from tessera.session import work_dir
 from tessera.sources.tables import Tables
+from tessera.streaming import summaries
 
 KEY = "entry_id"
 
@@ -37,6 +38,21 @@ def ledger_version_totals(spark: SparkSession, root: str) -> DataFrame:
     return history.version_totals(_log(spark, root), KEY)
 
 
+def ledger_summary_view(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Entries, total and largest amount per country and category, in a stored summary that takes in one version after another.
+
+    With the ``path`` of an earlier run, only versions that came since are taken in.
+    """
+    log, path = _log(spark, root), path or work_dir(spark, "ledger-summary")
+    groups = ["country", "category"]
+    versions = sorted(r["version"] for r in log.select("version").distinct().collect())
+    # An empty version 0 creates the table, so that a ledger without versions has an empty summary.
+    for version in [0, *versions]:
+        changes = log.where(F.col("version") == version)
+        summaries.apply_version(changes, version, path, key=KEY, groups=groups, amount="amount")
+    return summaries.read_summary(spark, path, groups, "amount")
+
+
 def _latest_commit(log: DataFrame) -> dt.datetime:
     return log.agg(F.max("committed_at").alias("t")).first()["t"]
 

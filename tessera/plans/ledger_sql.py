@@ -111,3 +111,18 @@ FROM (
   SELECT 'cur', c.category, c.amount, o.entry_id, false FROM cur c LEFT JOIN old o ON o.entry_id = c.entry_id)
 GROUP BY category
 """
+
+# A version touches the group an entry is in after it, and the group the entry was in before it.
+LEDGER_SUMMARY_VIEW = f"""
+WITH moves AS (
+  SELECT *, lag(country) OVER w AS old_country, lag(category) OVER w AS old_category, NOT lag(is_delete) OVER w AS was_live
+  FROM ledger_changes WINDOW w AS (PARTITION BY entry_id ORDER BY version)),
+touched AS (
+  SELECT country, category, version FROM moves WHERE NOT is_delete
+  UNION ALL SELECT old_country, old_category, version FROM moves WHERE was_live),
+latest AS (SELECT country, category, max(version) AS last_version FROM touched GROUP BY ALL)
+SELECT s.country, s.category, count(*) AS entries, sum(amount) AS total_amount, max(amount) AS largest_amount,
+       max(last_version) AS last_version
+FROM ({_LATEST}) s JOIN latest l ON s.country IS NOT DISTINCT FROM l.country AND s.category = l.category
+GROUP BY s.country, s.category
+"""

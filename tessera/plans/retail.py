@@ -101,15 +101,10 @@ def inventory_cover(spark: SparkSession, root: str) -> DataFrame:
     return marts.inventory_cover(t.stock_levels, stored_silver(spark, t))
 
 
-# Unit cost assumed as a share of list price while no cost table exists.
-DEFAULT_COST_RATIO = 0.6
-
-
-def product_margin(spark: SparkSession, root: str, cost_ratio: float = DEFAULT_COST_RATIO) -> DataFrame:
-    """Margins with unit cost = ``cost_ratio`` x list price, until a real cost table is supplied."""
+def product_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Profit, profit rate and share of total profit per product sold; NULL where no unit cost is known."""
     t = Tables(spark, root)
-    costs = t.products.select("product_id", (F.col("price") * F.lit(cost_ratio)).alias("unit_cost"))
-    return marts.product_margin(stored_silver(spark, t), costs)
+    return marts.product_margin(stored_silver(spark, t), t.unit_costs)
 
 
 def _flagged(t: Tables) -> DataFrame:

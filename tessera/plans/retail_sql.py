@@ -342,3 +342,12 @@ SELECT trait, value, vip_customers, other_customers, vip_customers / vips AS vip
        (vip_customers / vips) / nullif(other_customers / others, 0) AS lift
 FROM counts, sizes
 """
+
+PRODUCT_MARGIN = _WITH_SILVER + """, margins AS (
+  SELECT s.product_id, sum(quantity)::BIGINT AS units, sum(s.total_price) AS revenue,
+         any_value(c.unit_cost)::DECIMAL(18,2) * sum(quantity)::BIGINT AS cost
+  FROM silver s LEFT JOIN unit_costs c USING (product_id) GROUP BY s.product_id)
+SELECT *, revenue - cost AS profit, (revenue - cost)::DOUBLE / nullif(revenue, 0)::DOUBLE AS profit_rate,
+       (revenue - cost)::DOUBLE / nullif((SELECT sum(revenue - cost) FROM margins), 0)::DOUBLE AS contribution
+FROM margins
+"""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import names, retrieval, text
+from tessera.functions.text import HEADING_LINE
+from tessera.operators import lexical, names, retrieval, text
 from tessera.session import checkpoint_root, work_dir
 from tessera.sources.tables import Tables
 
@@ -86,6 +89,34 @@ def retrieval_answers(spark: SparkSession, root: str, k: int = 3, model=text.quo
     return answered.select("question_id", "question", "context", "sources", "answer")
 
 
+def retrieval_quality(spark: SparkSession, root: str, k: int = 3, out: str | None = None) -> DataFrame:
+    """The top ``k`` guide chunks per customer question, each judged by whether its guide is the one that the question names.
+
+    A question names a guide by its title in 「」.  Below ``out``, ``hits`` has the rows and ``report`` the number of questions
+    whose guide exists, how many of them found it, and their share, which is logged as well.
+    """
+    out = out or work_dir(spark, "retrieval-quality")
+    t, ids = Tables(spark, root), ["path", "chunk_no"]
+    titles = t.guide_docs.select("path", F.trim(F.regexp_extract("text", f"(?m){HEADING_LINE} *(.*)$", 1)).alias("title"))
+    chunks = chunk_documents(spark, root).join(titles, "path").withColumn("text", F.concat_ws("\n", "title", "text")).checkpoint()
+    index = lexical.build_index(chunks, ids).checkpoint()
+    named = F.nullif(F.regexp_extract("question", "^[^「]*「([^」]*)」", 1), F.lit(""))
+    asked = t.guide_questions.where("question is not null").select("question_id", "question", named.alias("named"))
+
+    hits = lexical.search(asked, index, chunks, ids, question_id="question_id", text="question", k=k)
+    judged = hits.join(titles, "path").join(asked.select("question_id", "named"), "question_id")
+    is_right = F.coalesce(F.col("title") == F.col("named"), F.lit(False))
+    judged.select("question_id", "rank", *ids, is_right.alias("is_right")).write.parquet(f"{out}/hits")
+    judged = spark.read.parquet(f"{out}/hits")
+
+    answerable = asked.join(titles.select(F.col("title").alias("named")), "named", "left_semi").select("question_id")
+    found = judged.groupBy("question_id").agg(F.bool_or("is_right").alias("found"))
+    report = answerable.join(found, "question_id", "left").agg(F.count(F.lit(1)).alias("questions"), F.count_if("found").alias("found"))
+    report.withColumn("share", F.try_divide("found", "questions")).write.parquet(f"{out}/report")
+    logging.getLogger(__name__).info("questions that found their guide: %s", spark.read.parquet(f"{out}/report").first())
+    return judged
+
+
 def batch_text_inference(spark: SparkSession, root: str, model=text.rule_model, store: str | None = None) -> DataFrame:
     """One model answer per product row, the model called once per distinct prompt and its answers stored."""
     products = Tables(spark, root).products.select("product_id", "product_name")

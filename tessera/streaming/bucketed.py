@@ -102,10 +102,11 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return _read(spark, path, found, None).drop(BUCKET)
 
 
-def replace_buckets(spark: SparkSession, content: DataFrame, path: str, touched: Sequence[int]) -> None:
+def replace_buckets(spark: SparkSession, content: DataFrame, path: str, touched: Sequence[int], applied: int | None = None) -> None:
     """Make ``content`` (with a ``bucket`` column) the full new content of the ``touched`` buckets of ``path``.
 
-    ``content`` may read the table itself.  A bucket without rows disappears from the manifest.
+    ``content`` may read the table itself.  A bucket without rows disappears from the manifest.  ``applied`` is kept in the
+    manifest: the number of the change that this update takes in, for jobs that must not take it in twice.
     """
     before = manifest(spark, path) or {"number": -1, "folders": {}}
     folder = f"version={uuid.uuid4().hex}"
@@ -114,7 +115,8 @@ def replace_buckets(spark: SparkSession, content: DataFrame, path: str, touched:
     written = {n.split("=")[1] for n in _names(spark, f"{path}/{folder}") if n.startswith(f"{BUCKET}=")}
     kept = {b: f for b, f in before["folders"].items() if int(b) not in set(touched)}
     schema = StructType([f for f in content.schema if f.name != BUCKET]).add(BUCKET, "integer")
-    _publish(spark, path, before["number"] + 1, {"schema": schema.jsonValue(), "folders": kept | dict.fromkeys(written, folder)})
+    folders = kept | dict.fromkeys(written, folder)
+    _publish(spark, path, before["number"] + 1, {"schema": schema.jsonValue(), "folders": folders, "applied": applied})
 
 
 def touched_buckets(df: DataFrame) -> list[int]:

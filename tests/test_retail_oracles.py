@@ -22,6 +22,7 @@ CASES = [
     ("abc_classes", retail_sql.ABC_CLASSES),
     ("seasonality", retail_sql.SEASONALITY),
     ("inventory_cover", retail_sql.INVENTORY_COVER),
+    ("product_margin", retail_sql.PRODUCT_MARGIN),
     ("purchase_rule_counts", retail_sql.PURCHASE_RULE_COUNTS),
     ("purchase_quarantine", retail_sql.PURCHASE_QUARANTINE),
     ("daily_quality_report", retail_sql.DAILY_QUALITY_REPORT),
