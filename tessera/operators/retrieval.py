@@ -11,6 +11,7 @@ k-means clusters, splitting large clusters into several blocks.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -172,60 +173,93 @@ def exact_top_k(vectors: DataFrame, key: str, vec: str, *, k: int = 5, block_row
     return _merge_top(partial, k)
 
 
-def approx_top_k(vectors: DataFrame, key: str, vec: str, *, k: int = 5, clusters: int = 8, probes: int = 4,
-                 copies: int = 2, block_rows: int = 1024, seed: int = 7) -> DataFrame:
+def _nearest_clusters(centers, width: int, sizes: np.ndarray | None = None, k: int = 0):
+    """The ``width`` nearest clusters of each vector, nearest first; ``centers`` is a broadcast matrix.
+
+    With the clusters' ``sizes``, as many more as it takes to meet more than ``k`` vectors.
+    """
+
+    @F.pandas_udf(ArrayType(IntegerType()))
+    def nearest(vectors: pd.Series) -> pd.Series:
+        near = _unit_rows(np.vstack(vectors.to_numpy())) @ centers.value.T
+        order = np.argsort(-near, axis=1, kind="stable").astype("int32")
+        if sizes is None:
+            return pd.Series(list(order[:, :width]))
+        short = (np.cumsum(sizes[order], axis=1) <= k).sum(axis=1) + 1
+        return pd.Series([row[: max(width, n)] for row, n in zip(order, short, strict=True)])
+
+    return nearest
+
+
+def _probes_needed(good: DataFrame, centers, k: int, recall: float, sample: int, seed: int) -> int:
+    """How many clusters a query must search to find ``recall`` of its true neighbours.
+
+    ``sample`` queries are compared with all vectors.  For each true neighbour, the place of its cluster among the query's
+    nearest clusters tells how many clusters the query would have searched before it met that neighbour.
+    """
+    count = len(centers.value)
+    asked = good.orderBy(F.xxhash64("_id", F.lit(seed)), "_id").limit(sample).checkpoint()
+    truth = top_k_against(asked, "_id", good, "_id", "_v", k=k + 1).where("query_id != vec_id")
+    ranked = asked.select(F.col("_id").alias("query_id"), _nearest_clusters(centers, count)("_v").alias("_order"))
+    home = good.select(F.col("_id").alias("vec_id"), _nearest_clusters(centers, 1)("_v")[0].alias("_home"))
+    places = truth.join(ranked, "query_id").join(home, "vec_id").select(F.array_position("_order", F.col("_home")).alias("_place"))
+    needed = places.agg(F.percentile("_place", F.lit(recall)).alias("p")).first()["p"]
+    return count if needed is None else min(count, math.ceil(needed))
+
+
+def vector_index(good: DataFrame, *, k: int = 5, recall: float = 0.95, clusters: int | None = None, per_cluster: int = 64,
+                 sample: int = 200, seed: int = 7) -> tuple[np.ndarray, int]:
+    """Cluster centres for vectors of one dimension, and how many clusters a query must search to reach ``recall``.
+
+    There are as many clusters as the square root of the number of vectors, so a search over strongly clustered vectors takes
+    a share of the table that falls as it grows.  The centres are fitted on about ``per_cluster`` vectors for each of them.
+    """
+    n = good.count()
+    count = min(n, clusters or math.ceil(math.sqrt(n)))
+    fitted = good.sample(min(1.0, count * per_cluster / n), seed) if n > count * per_cluster else good
+    units = Normalizer(inputCol="_raw", outputCol="_fv", p=2.0).transform(fitted.select(array_to_vector("_v").alias("_raw")))
+    model = KMeans(k=count, seed=seed, featuresCol="_fv", maxIter=10, initMode="random").fit(units)
+    centers = np.vstack([np.asarray(c, dtype=float) for c in model.clusterCenters()])
+    shared = good.sparkSession.sparkContext.broadcast(centers)
+    return centers, _probes_needed(good, shared, k, recall, sample, seed)
+
+
+def pairs_to_compare(good: DataFrame, centers: np.ndarray, probes: int, k: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Queries and candidates by the cluster in which they meet: ``_id``, ``_v``, ``_cl``."""
+    shared = good.sparkSession.sparkContext.broadcast(centers)
+    cands = good.select("_id", "_v", _nearest_clusters(shared, 1)("_v")[0].alias("_cl"))
+    sizes = np.zeros(len(centers), dtype="int64")
+    for row in cands.groupBy("_cl").agg(F.count(F.lit(1)).alias("n")).collect():
+        sizes[row["_cl"]] = row["n"]
+    return good.select("_id", "_v", F.explode(_nearest_clusters(shared, probes, sizes, k)("_v")).alias("_cl")), cands
+
+
+def approx_top_k(vectors: DataFrame, key: str, vec: str, *, k: int = 5, recall: float = 0.95, block_rows: int = 1024, seed: int = 7) -> DataFrame:
     """Cosine top-k from an inverted-file index over k-means clusters of the unit vectors.
 
-    Each candidate is stored in its ``copies`` nearest clusters and each query
-    searches its ``probes`` nearest, so a query scans about
-    probes x copies / clusters of the table.  Scores are exact for the pairs
-    compared; recall grows with probes and copies.  The defaults keep recall
-    at 90% or more on weakly clustered vectors; strongly clustered data
-    needs fewer probes and more clusters.
+    Each vector lies in its nearest cluster, and each query searches as many clusters as ``recall`` takes, which is measured on
+    a sample (see ``vector_index``): few for strongly clustered vectors, about half of all for vectors without structure.
+    Scores are exact for the pairs compared.  Large clusters are split into blocks of queries and of candidates.
     """
-    good = valid_vectors(vectors, key, vec).cache()
     spark = vectors.sparkSession
+    good = spread(valid_vectors(vectors, key, vec)).checkpoint()
     parts = []
-    for row in good.groupBy("_dim").agg(F.count(F.lit(1)).alias("n")).collect():
-        dim, n = row["_dim"], row["n"]
-        sub = good.where(F.col("_dim") == dim).withColumn("_raw_fv", array_to_vector("_v"))
-        sub = Normalizer(inputCol="_raw_fv", outputCol="_fv", p=2.0).transform(sub).drop("_raw_fv")
-        c = max(1, min(clusters, n))
-        km = KMeans(k=c, seed=seed, featuresCol="_fv", predictionCol="_cluster", maxIter=20).fit(sub)
-        centers = np.vstack([np.asarray(x, dtype=float) for x in km.clusterCenters()])
-        centers_b = spark.sparkContext.broadcast(centers)
-        p = min(probes, len(centers))
-        cp = min(copies, len(centers))
-
-        def nearest_fn(width):
-            @F.pandas_udf(ArrayType(IntegerType()))
-            def nearest(vs: pd.Series) -> pd.Series:
-                m = _unit_rows(np.vstack(vs.to_numpy()))
-                d = m @ centers_b.value.T
-                top = np.argsort(-d, axis=1)[:, :width]
-                return pd.Series(list(top.astype("int32")))
-
-            return nearest
-
-        nearest = nearest_fn(p)
-        assigned = sub.select("_id", "_v", F.explode(nearest_fn(cp)("_v")).alias("_cl"))
-        sizes = assigned.groupBy("_cl").agg(F.count(F.lit(1)).alias("_n"))
-        sizes = sizes.select("_cl", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int").alias("_nb"))
-        cands = assigned.join(F.broadcast(sizes), "_cl").withColumn("_sub", F.pmod(F.xxhash64("_id"), F.col("_nb")).cast("int"))
-        probe = sub.select("_id", "_v", F.explode(nearest("_v")).alias("_cl")).join(F.broadcast(sizes), "_cl")
-        probe = probe.select("_id", "_v", "_cl", F.explode(F.sequence(F.lit(0), F.col("_nb") - 1)).alias("_sub"))
-        kernel = _topk_blocks(k, exclude_self=True)
-        cands = cands.select(*[F.col(c).alias(c) for c in ("_id", "_v", "_cl", "_sub")])
-        partial = probe.groupBy("_cl", "_sub").cogroup(cands.groupBy("_cl", "_sub")).applyInPandas(
-            lambda q, cc: kernel(q, cc), "query_id long, vec_id long, score double"
-        )
-        parts.append(partial)
+    for row in good.select("_dim").distinct().collect():
+        sub = good.where(F.col("_dim") == row["_dim"])
+        queries, cands = pairs_to_compare(sub, *vector_index(sub, k=k, recall=recall, seed=seed), k)
+        blocks = lambda rows, name: rows.groupBy("_cl").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
+        sizes = blocks(queries, "_qn").join(blocks(cands, "_cn"), "_cl")
+        place = lambda n: F.pmod(F.xxhash64("_id"), F.col(n)).cast("int")
+        each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+        q = queries.join(sizes, "_cl").select("_id", "_v", "_cl", place("_qn").alias("_qb"), each("_cn").alias("_cb"))
+        c = cands.join(sizes, "_cl").select("_id", "_v", "_cl", each("_qn").alias("_qb"), place("_cn").alias("_cb"))
+        c = c.select(*[F.col(x).alias(x) for x in c.columns])
+        kernel, meet = _topk_blocks(k, exclude_self=True), ["_cl", "_qb", "_cb"]
+        found = q.groupBy(*meet).cogroup(c.groupBy(*meet)).applyInPandas(lambda a, b: kernel(a, b), "query_id long, vec_id long, score double")
+        parts.append(found)
     if not parts:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    allp = parts[0]
-    for p_ in parts[1:]:
-        allp = allp.unionByName(p_)
-    return _merge_top(allp.dropDuplicates(["query_id", "vec_id"]), k)
+    return _merge_top(reduce(DataFrame.unionByName, parts), k)
 
 
 def top_k_against(queries: DataFrame, qkey: str, candidates: DataFrame, ckey: str, vec: str, *, k: int = 5, block_rows: int = 1024) -> DataFrame:

@@ -113,6 +113,33 @@ def test_approx_search_recall(spark):
     assert found / total >= 0.9
 
 
+def test_approx_search_compares_few_pairs_of_clustered_vectors(spark):
+    rng = np.random.default_rng(3)
+    n, k = 3000, 5
+    near = rng.normal(size=(60, 16))[np.arange(n) % 60] + 0.1 * rng.normal(size=(n, 16))
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(near)], "id long, v array<double>").checkpoint()
+    unit = near / np.linalg.norm(near, axis=1, keepdims=True)
+    cosine = unit @ unit.T
+    np.fill_diagonal(cosine, -2)
+    truth = np.argsort(-cosine, axis=1)[:, :k]
+    found = defaultdict(dict)
+    for r in retrieval.approx_top_k(vectors, "id", "v", k=k).collect():
+        found[r["query_id"]][r["rank"]] = r["vec_id"]
+    assert len(found) == n and all(sorted(hits) == [1, 2, 3, 4, 5] for hits in found.values())
+    assert np.mean([len(set(truth[q]) & set(hits.values())) / k for q, hits in found.items()]) >= 0.9
+
+    good = retrieval.valid_vectors(vectors, "id", "v")
+    queries, cands = retrieval.pairs_to_compare(good, *retrieval.vector_index(good))
+    compared = queries.groupBy("_cl").count().join(cands.groupBy("_cl").count().toDF("_cl", "n"), "_cl").selectExpr("sum(count * n) as s")
+    assert compared.first()["s"] < 0.2 * n * n
+
+
+def test_approx_search_on_odd_vectors_fills_all_ranks(spark):
+    root = data_root("odd")
+    exact = Counter(r["query_id"] for r in text.vector_search(spark, root).collect())
+    assert Counter(r["query_id"] for r in text.approx_vector_search(spark, root).collect()) == exact
+
+
 def test_model_called_once_per_distinct_prompt(spark, scratch_dir):
     root = data_root("odd")
     store = scratch_dir + "/answers"
