@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.cleanse import file_date
 from tessera.operators.keyed import latest_per_key
 from tessera.operators.ordering import exact_percentiles
 from tessera.operators.quality import Rule, passes
+from tessera.session import checkpoint_root
 
 PURCHASE_COLUMNS = [
     "transaction_id",
@@ -26,16 +27,17 @@ PURCHASE_COLUMNS = [
 def with_reference_flags(purchases: DataFrame, shoppers: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
     """Add ``_known_customer``, ``_known_product`` and ``_known_store`` (true when the parent row exists).
 
-    Each dimension contributes only its distinct key; Spark broadcasts it when
-    its measured size allows, otherwise it shuffles like any join.
+    Each dimension contributes only its distinct keys, stored first: Spark then knows their size, broadcasts them if it
+    allows, and otherwise can split the partition of a customer who holds a large share of all purchases.
     """
+    checkpoint_root(purchases.sparkSession)
     out = purchases
     for flag, col, dim, dim_col in (
         ("_known_customer", "customer_id", shoppers, "customer_id"),
         ("_known_product", "product_id", products, "product_id"),
         ("_known_store", "store_id", stores, "store_id"),
     ):
-        keys = dim.select(F.col(dim_col).alias(col)).where(F.col(col).isNotNull()).distinct().withColumn(flag, F.lit(True))
+        keys = dim.select(F.col(dim_col).alias(col)).where(F.col(col).isNotNull()).distinct().checkpoint().withColumn(flag, F.lit(True))
         out = out.join(keys, col, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
     return out
 
@@ -126,34 +128,17 @@ def reconcile_loads(purchases: DataFrame, silver: DataFrame) -> DataFrame:
     derived independently from the raw rows, so ``unexplained`` is a real check.
     """
     raw = purchases.select(*PURCHASE_COLUMNS)
-    landed = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("landed"))
-    kept = latest_versions(raw)
-    invalid = kept.where(~silver_valid()).groupBy("source_file").agg(F.count(F.lit(1)).alias("invalid"))
-    in_silver = silver.groupBy("source_file").agg(F.count(F.lit(1)).alias("silver"))
-    kept_row = F.struct(*[F.col(f"_k_{c}") for c in PURCHASE_COLUMNS])
-    raw_row = F.struct(*[F.col(c).alias(f"_k_{c}") for c in PURCHASE_COLUMNS])
-    paired = raw.join(
-        kept.select(*[F.col(c).alias(f"_k_{c}") for c in PURCHASE_COLUMNS]).withColumnRenamed(
-            "_k_transaction_id", "transaction_id"
-        ).withColumn("_k_transaction_id", F.col("transaction_id")),
-        "transaction_id",
-    ).withColumn("_same", raw_row.eqNullSafe(kept_row))
-    per_txn = paired.groupBy("source_file", "transaction_id").agg(
-        F.count_if(~F.col("_same")).alias("_other"), F.count_if(F.col("_same")).alias("_copies")
-    )
-    superseded = per_txn.groupBy("source_file").agg(
-        (F.sum("_other") + F.sum(F.greatest(F.col("_copies") - 1, F.lit(0)))).alias("superseded")
+    # One sort per transaction marks the row that counts; it comes first in the order that silver keeps the largest of.
+    rest = [F.col(c) for c in PURCHASE_COLUMNS if c != "transaction_id"]
+    newest = Window.partitionBy("transaction_id").orderBy(*[o.desc_nulls_last() for o in [*silver_order(), *rest]])
+    counted = raw.withColumn("_counts", F.row_number().over(newest) == 1).groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("landed"),
+        F.count_if(F.col("_counts") & ~silver_valid()).alias("invalid"),
+        F.count_if(~F.col("_counts")).alias("superseded"),
     )
-    out = (
-        landed.join(in_silver, "source_file", "left")
-        .join(invalid, "source_file", "left")
-        .join(superseded, "source_file", "left")
-        .select(
-            "source_file",
-            "landed",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("silver", "invalid", "superseded")],
-        )
-    )
-    return out.withColumn(
-        "unexplained", F.col("landed") - F.col("silver") - F.col("invalid") - F.col("superseded")
+    in_silver = silver.groupBy("source_file").agg(F.count(F.lit(1)).alias("silver"))
+    kept = F.coalesce("silver", F.lit(0)).cast("bigint")
+    return counted.join(in_silver, "source_file", "left").select(
+        "source_file", "landed", kept.alias("silver"), "invalid", "superseded",
+        (F.col("landed") - kept - F.col("invalid") - F.col("superseded")).alias("unexplained"),
     )

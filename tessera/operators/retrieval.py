@@ -142,11 +142,9 @@ def _topk_blocks(k: int, exclude_self: bool):
 
 
 def _merge_top(partial: DataFrame, k: int) -> DataFrame:
-    best = partial.groupBy("query_id").agg(
-        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("n"), "vec_id", "score"))), 1, k).alias("_top")
-    )
-    exploded = best.select("query_id", F.posexplode("_top").alias("_r", "_t"))
-    return exploded.select("query_id", (F.col("_r") + 1).cast("int").alias("rank"), F.col("_t.vec_id").alias("vec_id"), F.col("_t.score").alias("score"))
+    # With a limit on the row number, Spark drops all but each task's best hits before it shuffles them.
+    best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    return partial.select("query_id", F.row_number().over(best).alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
 def _block_rows(n: int, block_rows: int) -> int:

@@ -3,8 +3,8 @@
 The clean change log is the source of truth.  Each micro-batch
   1. writes its raw lines, parsed with field rescue, to ``bronze/batch=<id>``,
   2. appends its clean events to the log under ``log/batch=<id>/bucket=<b>``,
-  3. recomputes both dimensions for the key buckets it touched, from the whole
-     log of those buckets, and swaps those buckets in.
+  3. recomputes the keys it holds, and no others, from their events in the log,
+     and swaps the key buckets of both dimensions that they lie in.
 No state lives in the streaming engine and no event is too late: a late
 event changes the log, and the recompute puts it at its place in time.
 Every step rewrites the same folders when a batch is replayed, so replays
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cdc
+from tessera.session import checkpoint_root
 from tessera.streaming import bucketed
 from tessera.streaming.ingest import relative_file_path, rescue_json
 
@@ -63,10 +64,16 @@ def apply_batch(spark: SparkSession, bronze_rows: DataFrame, batch_id: int, path
     touched = bucketed.touched_buckets(clean)
     if not touched:
         return
+    checkpoint_root(spark)
+    keys = clean.select("id").distinct().checkpoint()
     log = spark.read.parquet(paths.log).where(F.col(bucketed.BUCKET).isin(touched)).drop("batch", bucketed.BUCKET)
-    tag = bucketed.bucket_of("id", buckets)
-    bucketed.replace_buckets(spark, cdc.scd1(log).withColumn(bucketed.BUCKET, tag), paths.scd1, touched)
-    bucketed.replace_buckets(spark, cdc.scd2(log).withColumn(bucketed.BUCKET, tag), paths.scd2, touched)
+    events = log.join(keys, "id", "left_semi").checkpoint()
+    for dimension, path in ((cdc.scd1, paths.scd1), (cdc.scd2, paths.scd2)):
+        content = dimension(events).withColumn(bucketed.BUCKET, bucketed.bucket_of("id", buckets))
+        before = bucketed.read_buckets(spark, path, touched)
+        if before is not None:
+            content = content.unionByName(before.join(keys, "id", "left_anti"))
+        bucketed.replace_buckets(spark, content, path, touched)
 
 
 def apply_feed_files(spark: SparkSession, landing: str, paths: CdcPaths, *, buckets: int = 16,
