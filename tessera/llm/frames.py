@@ -20,13 +20,16 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def small(df: DataFrame, rows: int = BROADCAST_ROWS, *, lists: str | None = None) -> DataFrame:
+def small(df: DataFrame, rows: int = BROADCAST_ROWS, *, lists: str | None = None, texts: str | None = None) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``rows`` narrow rows, else unchanged for a shuffled join.
 
-    With ``lists``, the values in that array column are counted, too.  ``df`` should be a stored table.
+    With ``lists``, the values in that array column are counted, too; with ``texts``, that text column may hold 32 bytes for
+    each of the ``rows``.  ``df`` should be a stored table.
     """
     if df.limit(rows + 1).count() > rows:
         return df
+    if texts and (df.agg(F.sum(F.octet_length(texts))).first()[0] or 0) > 32 * rows:
+        return df
     return df if lists and (df.agg(F.sum(F.size(lists))).first()[0] or 0) > rows else F.broadcast(df)
 
 

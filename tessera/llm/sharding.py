@@ -19,8 +19,9 @@ from tessera.sources.tables import read_table
 
 #: The upper bits of a key come from the text, so equal texts are neighbours; the others come from the id.
 TEXT_BITS = 40
-#: Every count splits a key interval into 2**12 parts.
-STEP_BITS = 12
+#: A count splits each key interval into 2**12 cells, or into fewer (2**4 at least) when many intervals are open, so that about
+#: ``CELLS`` counts reach the driver at once.
+STEP_BITS, FEWEST_BITS, CELLS = 12, 4, 1 << 18
 
 
 def sort_key(text: Column, row_id: Column) -> Column:
@@ -41,7 +42,7 @@ def find_splitters(keys: DataFrame, parts: int, tolerance: float) -> list[tuple[
     # For every key interval that holds open boundaries: the bytes and rows below it, and the boundaries.
     shift, open_ = 64, {0: (0, 0, list(range(1, parts)))}
     while open_:
-        step = min(STEP_BITS, shift)
+        step = min(STEP_BITS, shift, max(FEWEST_BITS, (CELLS // len(open_)).bit_length() - 1))
         counted = keys if shift == 64 else keys.where(F.shiftright("key", shift).isin(list(open_)))
         cells = counted.groupBy(F.shiftright("key", shift - step).alias("cell")).agg(F.sum("size"), F.count("*"))
         within: dict[int, list] = {}

@@ -100,9 +100,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
     parts = pages.withColumns({"host": host, "path": path})
     parts = parts.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
     names = parts.select(F.concat("host", "path").alias("name"), (F.col("rule.verdict") == "allow").alias("accepted"))
-    names = cut(names.groupBy("name", "accepted").count())
+    # Every name becomes dozens of rows, one for each character, so the names are spread over all cores first.
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    names = cut(names.groupBy("name", "accepted").count().repartition(cores, "name"))
     model = fit_characters(names.where("accepted is not null"))
-    scores = cut(difference(names.select("name").distinct(), model))
+    scores = cut(difference(names.select("name"), model))
 
     # Scores in steps of a hundredth: a limit is as good as the labelled URLs that it puts on their own side.
     steps = names.where("accepted is not null").join(scores, "name").groupBy(F.round(F.col("score") * 100).cast("int").alias("step"))
@@ -118,7 +120,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES,
             wrong_yes, wrong_no = wrong_yes + accepted, wrong_no - rejected
     blocked = scores.where(F.col("score") < limit) if limit is not None else scores.limit(0)
     blocked = cut(blocked.select(F.col("name").alias("blocked_name")))
-    judged = parts.join(small(blocked), F.concat("host", "path") == F.col("blocked_name"), "left")
+    judged = parts.join(small(blocked, texts="blocked_name"), F.concat("host", "path") == F.col("blocked_name"), "left")
     own = F.when(F.col("blocked_name").isNull(), F.lit("allow")).otherwise(F.lit("block"))
     return judged.withColumn("verdict", F.coalesce("rule.verdict", own)).withColumn("rule", F.col("rule.rule")).drop("blocked_name")
 

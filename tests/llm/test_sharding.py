@@ -1,6 +1,7 @@
 import zlib
 from collections import defaultdict
 
+from tessera.llm import sharding
 from tessera.llm.sharding import document_shards, shard_documents
 from tests.conftest import data_root
 
@@ -26,6 +27,18 @@ def test_sizes_are_near_equal_though_a_third_are_copies(spark):
     assert found[0].asDict().keys() == {"doc_id", "text", "key", "shard", "slot"}
 
 
+def test_few_counts_at_once_find_equal_shares_too(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "CELLS", 64)
+    docs = spark.createDataFrame([(i, f"text {i} " * (i % 60)) for i in range(4000)], "doc_id long, text string")
+    sizes = shares(shard_documents(docs, 4, parts=48).collect(), 4)
+    assert max(sizes) - min(sizes) <= 0.005 * sum(sizes) / 4 + 600
+
+
+def test_a_very_long_text_takes_one_place(spark):
+    docs = spark.createDataFrame([(i, "short") for i in range(50)] + [(50, "long text " * 1_000_000)], "doc_id long, text string")
+    assert sum(shares(shard_documents(docs, 4).collect(), 4)) == 50 * 6 + 10_000_001
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     rows = [(None, None), (None, None), (1, ""), (1, ""), (2, None), (3, "é"), (None, "é")]
     found = shard_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3).collect()
