@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.frames import cut, fresh, small
-from tessera.llm.words import U, mix, prefix_sums, span_hashes, text_slices
+from tessera.llm.words import SLICE, U, mix, prefix_sums, span_hashes, text_slices
 from tessera.sources.tables import read_table
 
 #: Windows around a sample that are sorted as one, from the first round to the last.  Half the window length at first
@@ -51,35 +51,51 @@ def sample_runs(data: np.ndarray, offsets: np.ndarray, length: int, reach: int)
     return np.stack([first, windows[np.append(cuts, len(windows)) - 1], sample[first]], 1)
 
 
+def _parts(data: np.ndarray, offsets: np.ndarray, runs: np.ndarray | None, length: int) -> Iterator[tuple]:
+    """The bytes of a slice, a very long text in parts: where the part begins, its bytes, its offsets and its runs of windows.
+
+    A part goes on as far as its last windows reach.  A run that is cut between two parts is only sorted more finely.
+    """
+    if len(data) <= 2 * SLICE:
+        yield 0, data, offsets, runs
+        return
+    for base in range(0, len(data) - length + 1, SLICE):
+        # Given runs begin in the part, and their last window begins less than one window length later.
+        part = data[base : base + SLICE + (length - 1 if runs is None else 2 * length)]
+        own = None if runs is None else runs[(runs[:, 0] >= base) & (runs[:, 0] < base + SLICE)] - base
+        yield base, part, np.array([0, len(part)]), own
+
+
 def _sorted_runs(length: int, run: int, given: bool):
     """Cut runs of windows into pieces of at most ``run``; hash what all windows of a piece share, and all they span."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, offsets in text_slices(batch.column(1)):
+                runs = None
                 if given:
                     lists = batch.column(2).slice(a, b - a)
-                    rows = np.asarray(lists.flatten()).reshape(-1, 3) + np.repeat(
+                    runs = np.asarray(lists.flatten()).reshape(-1, 3) + np.repeat(
                         offsets[:-1], np.asarray(pc.list_value_length(lists)) // 3
                     )[:, None]
-                else:
-                    rows = sample_runs(data, offsets, length, run)
-                first, last, sample = rows.T
-                low, high = (sample - last) // run, (sample - first) // run
-                piece = np.repeat(low, high - low + 1) + np.arange((high - low + 1).sum()) - np.repeat(np.cumsum(high - low + 1) - (high - low + 1), high - low + 1)
-                first, last, sample = (np.repeat(x, high - low + 1) for x in (first, last, sample))
-                first, last = np.maximum(first, sample - piece * run - run + 1), np.minimum(last, sample - piece * run)
-                sums = prefix_sums(data)
-                start = sample - piece * run
-                core = mix(span_hashes(sums, start, start + length - run + 1) + piece.astype(np.uint64))
-                whole = span_hashes(sums, first, last + length) if len(first) else core
-                own = np.searchsorted(offsets, first, "right") - 1
-                own = np.minimum(own, len(offsets) - 2)
-                keys = np.asarray(batch.column(0).slice(a, b - a))[own]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x) for x in (keys, core.view(np.int64), whole.view(np.int64), *(x - offsets[own] for x in (first, last, sample)))],
-                    names=["key", "core", "whole", "first", "last", "sample"],
-                )
+                for base, data, offsets, rows in _parts(data, offsets, runs, length):
+                    first, last, sample = (sample_runs(data, offsets, length, run) if rows is None else rows).T
+                    low, high = (sample - last) // run, (sample - first) // run
+                    piece = np.repeat(low, high - low + 1) + np.arange((high - low + 1).sum()) - np.repeat(np.cumsum(high - low + 1) - (high - low + 1), high - low + 1)
+                    first, last, sample = (np.repeat(x, high - low + 1) for x in (first, last, sample))
+                    first, last = np.maximum(first, sample - piece * run - run + 1), np.minimum(last, sample - piece * run)
+                    sums = prefix_sums(data)
+                    start = sample - piece * run
+                    core = mix(span_hashes(sums, start, start + length - run + 1) + piece.astype(np.uint64))
+                    whole = span_hashes(sums, first, last + length) if len(first) else core
+                    own = np.searchsorted(offsets, first, "right") - 1
+                    own = np.minimum(own, len(offsets) - 2)
+                    keys = np.asarray(batch.column(0).slice(a, b - a))[own]
+                    places = (x - offsets[own] + base for x in (first, last, sample))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x) for x in (keys, core.view(np.int64), whole.view(np.int64), *places)],
+                        names=["key", "core", "whole", "first", "last", "sample"],
+                    )
 
     return task
 
@@ -137,7 +153,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, *, text_column: str = "te
     All occurrences go, the first one too; overlapping ones count, and strings never cross texts.  Texts are taken as
     UTF-8, so a cut may part a character.  NULL counts as empty.  Columns of the names above are replaced.
 
-    A task holds about 100 bytes of memory for every byte of the longest text.
+    Very long texts are searched in parts of a megabyte, so that a task needs little more memory than the text itself.
     """
     docs = docs.drop("kept", "removed")
     key, spans = fresh(docs, "key"), fresh(docs, "spans")

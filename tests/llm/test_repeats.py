@@ -50,3 +50,16 @@ def test_every_edge_of_invented_passages(spark):
         found[r.doc_id] = (size, size - len(r.kept), len(r.removed) // 2, hashlib.sha256(bytes(r.kept)).hexdigest())
     assert [found[i] for i in range(len(texts))] == left_by_hand(texts, 40)
     assert remove_repeats(docs.limit(0), 40).collect() == []
+
+
+def test_very_long_texts_are_searched_in_parts(spark):
+    rng = random.Random(5)
+    noise = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    one, two = noise(500), noise(90)
+    # The passages lie across the ends of the first and the second megabyte.
+    long = noise((1 << 20) - 250) + one + noise((1 << 20) - 530) + two + noise(400_000) + two
+    texts = [long, noise(70) + one + noise(70), two[5:80], noise(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (len(r.text), len(r.text) - len(r.kept), len(r.removed) // 2, hashlib.sha256(bytes(r.kept)).hexdigest()) for r in remove_repeats(docs, 40).collect()}
+    assert [found[i] for i in range(len(texts))] == left_by_hand(texts, 40)
+    assert found[0][1:3] == (680, 3)
