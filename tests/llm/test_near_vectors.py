@@ -47,6 +47,13 @@ def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
 
 
+def test_missing_and_shared_ids(spark):
+    same, other = [1.0, 2.0, 0.0], [0.0, 0.0, 1.0]
+    table = spark.createDataFrame([(None, same), (1, same), (1, same), (2, same), (3, other), (None, None)], "vec_id long, embedding array<double>")
+    found = sorted((tuple(r) for r in near_vectors(table).collect()), key=str)
+    assert found == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True), (None, 0, None, True), (None, 0, None, True)]
+
+
 def test_every_link_inside_a_cluster_counts():
     rng = np.random.default_rng(1)
     x = np.repeat(rng.normal(size=(60, 24)), 10, 0) + rng.choice([0.15, 0.35], (600, 1)) * rng.normal(size=(600, 24))
