@@ -23,11 +23,14 @@ from tessera.sources.tables import read_table
 #: Shards of one cycle.
 SHARDS = 4
 #: Frequent phrases are remembered by this many bits of their hash: one byte for each of 16 million slots, however large the
-#: corpus.  A rare phrase in a frequent one's slot is counted for nothing, but changes no result.
+#: corpus.  A rare phrase in a frequent one's slot is counted for nothing, but changes no result.  The longest phrases, which
+#: are no part of others, have slots of their own.
 SLOT_BITS = 24
 _NEVER = 255
-#: Bytes of text that are hashed at once, and phrases that are counted before they leave a task.
+#: Bytes of text that are hashed at once, and phrases that are collected before they leave a task.
 _TEXT, _PHRASES = 1 << 22, 1 << 22
+#: Hashes that are packed into one row, and bytes of text for each bucket of hashes, so that a bucket fits into a task.
+_PACK, _BUCKET = 1 << 12, 1 << 26
 _BLANK, _BREAK = np.zeros(256, bool), np.zeros(256, bool)
 _BLANK[[32, 9]] = True
 _BREAK[[ord(c) for c in ".,;:!?\n\v\f\r"]] = True
@@ -70,43 +73,69 @@ def _packed(since: np.ndarray) -> bytes:
 
 
 def _opened(reached) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(reached.value), np.uint8)
+    return np.frombuffer(zlib.decompress(reached.value), np.uint8).reshape(2, -1)
 
 
-def _scan(step: int, shards: int, longest: int, reached):
-    """Count the phrases that are active in this step, by hash."""
+def _scan(step: int, shards: int, longest: int, least: int, bits: int, reached):
+    """Collect the hashes of the phrases that are active in this step and not yet known to be frequent.
 
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since, found, held = _opened(reached), {}, 0
+    Hashes are dealt into buckets by their first ``bits``; the next 32 are packed.  ``least`` copies of a hash tell as much as more.
+    """
 
-        def counted() -> Iterator[pa.RecordBatch]:
-            for size, keys in found.items():
-                keys, n = np.unique(np.concatenate(keys), return_counts=True)
-                columns = [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), size, np.int8)), pa.array(n)]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "size", "n"])
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since, found, held = _opened(reached), ([], []), 0
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            for whole, parts in enumerate(found):
+                if not parts:
+                    continue
+                keys = np.sort(np.concatenate(parts) >> U(32 - bits))
+                keys = np.append(keys[:least], keys[least:][keys[least:] != keys[:-least]])
+                buckets = (keys >> U(32)).astype(np.int32)
+                edges = np.unique(np.concatenate([np.flatnonzero(np.diff(buckets)) + 1, np.arange(0, len(keys), _PACK), [len(keys)]]))
+                body = [None, pa.py_buffer((edges * 4).astype(np.int32)), pa.py_buffer(keys.astype(np.uint32))]
+                rows = len(edges) - 1
+                columns = [pa.array(buckets[edges[:-1]]), pa.array(np.full(rows, whole, np.int8)), pa.Array.from_buffers(pa.binary(), rows, body)]
+                yield pa.RecordBatch.from_arrays(columns, names=["bucket", "whole", "keys"])
 
         for batch in batches:
             tongues = batch.column(1).to_numpy().view(np.uint64)
             for begin, end, data, offsets in text_slices(batch.column(0), _TEXT):
                 parts = None
                 for size, (keys, firsts, _) in enumerate(_phrases(data, offsets, tongues[begin:end], longest), 1):
+                    whole = int(size == longest)
                     if size == 1:
                         active = firsts if step < shards else firsts[:0]
                     else:
                         start = 1 + np.maximum(parts[firsts], parts[firsts + 1])
                         active = firsts[(start <= step) & (step < start + shards)]
+                    parts = since[whole][_slots(keys)].astype(np.int64)
+                    active = active[parts[active] == _NEVER]
                     if len(active):
-                        found.setdefault(size, []).append(keys[active])
+                        found[whole].append(keys[active])
                         held += len(active)
-                    parts = since[_slots(keys)].astype(np.int64)
                 if held > _PHRASES:
-                    yield from counted()
-                    found, held = {}, 0
-        yield from counted()
+                    yield from packed()
+                    found, held = ([], []), 0
+        yield from packed()
 
     return task
 
 
+def _often(least: int, bits: int):
+    """The slots of the hashes that occur ``least`` times or more in a bucket."""
+
+    def group(key: tuple, rows: pa.Table) -> pa.Table:
+        bucket, whole = (k.as_py() for k in key)
+        keys = np.sort(np.frombuffer(b"".join(rows["keys"].to_pylist()), np.uint32))
+        last = keys[least - 1 :]
+        often = last[last == keys[: len(last)]].astype(np.uint64) | U(bucket << 32)
+        slots = np.unique(often >> U(32 + bits - SLOT_BITS)).astype(np.int32)
+        return pa.table({"whole": np.full(len(slots), whole, np.int8), "slot": slots})
+
+    return group
+
+
 def _named(longest: int, reached):
     """Count frequent phrases by their text; the phrase without words stands for all words."""
 
@@ -128,7 +157,7 @@ def _named(longest: int, reached):
                         yield pa.RecordBatch.from_arrays(
                             [langs, pa.array([""] * len(n)), pa.array(np.zeros(len(n), np.int8)), pa.array(n)], names=["lang", "phrase", "size", "n"]
                         )
-                    often = firsts[since[_slots(keys[firsts])] < _NEVER]
+                    often = firsts[since[int(size == longest)][_slots(keys[firsts])] < _NEVER]
                     _, one, n = np.unique(keys[often], return_index=True, return_counts=True)
                     first = often[one]
                     a, b = places[first], places[first + size - 1] + lengths[first + size - 1] - 1
@@ -155,23 +184,24 @@ def frequent_phrases(texts: DataFrame, *, least: int = 10, longest: int = 3, sha
     dealt.write.partitionBy("shard").option("compression", "zstd").parquet(f"{folder}/texts")
     stored = spark.read.schema(dealt.schema).parquet(f"{folder}/texts")
 
-    since = np.full(1 << SLOT_BITS, _NEVER, np.uint8)
+    size = stored.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(32, max(6, (size // _BUCKET).bit_length()))
+    since = np.full((2, 1 << SLOT_BITS), _NEVER, np.uint8)
     step, last = 0, 0
     while step < shards or step <= last + shards:
         reached = spark.sparkContext.broadcast(_packed(since))
         given = stored.where(F.col("shard") == step % shards).select("text", "tongue")
-        found = given.mapInArrow(_scan(step, shards, longest, reached), "key long, size byte, n long")
-        found.groupBy("key", "size").agg(F.sum("n").alias("n")).write.option("compression", "zstd").parquet(f"{folder}/step={step}")
+        found = given.mapInArrow(_scan(step, shards, longest, least, bits, reached), "bucket int, whole byte, keys binary")
+        found.write.parquet(f"{folder}/step={step}")
         reached.destroy()
         # No phrase is counted for longer than one cycle.
         cycle = [f"{folder}/step={s}" for s in range(max(0, step - shards + 1), step + 1)]
-        often = spark.read.schema("key long, size byte, n long").parquet(*cycle).groupBy("key", "size").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        slots = often.groupBy(F.shiftrightunsigned("key", 64 - SLOT_BITS).alias("slot")).agg(F.min("size").alias("size")).toArrow()
-        slot, size = slots["slot"].to_numpy(), slots["size"].to_numpy()
-        new = since[slot] == _NEVER
-        since = since.copy()
-        since[slot[new]] = step
-        if (size[new] < longest).any():
+        counted = spark.read.schema(found.schema).parquet(*cycle).groupBy("bucket", "whole")
+        slots = counted.applyInArrow(_often(least, bits), "whole byte, slot int").toArrow()
+        whole, slot = slots["whole"].to_numpy(), slots["slot"].to_numpy()
+        new = since[whole, slot] == _NEVER
+        since[whole[new], slot[new]] = step
+        if (whole[new] == 0).any():
             last = step
         step += 1
     reached = spark.sparkContext.broadcast(_packed(since))

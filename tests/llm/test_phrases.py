@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+from tessera.llm import phrases
 from tessera.llm.phrases import document_collocations, frequent_phrases, top_collocations
 from tests.conftest import data_root
 
@@ -64,3 +65,10 @@ def test_shards_do_not_change_the_counts(spark):
     once, often = (sorted(map(tuple, frequent_phrases(docs, shards=n).collect())) for n in (1, 7))
     assert once == often
     assert ("en", "one two", 2, 80) in once and ("en", "one two three", 3, 40) in once and ("en", "", 0, 240) in once
+
+
+def test_rare_phrases_are_stored_packed(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(phrases, "work_dir", lambda *_: scratch_dir)
+    docs = spark.createDataFrame([("en", " ".join(f"w{i}x{j}" for j in range(1000))) for i in range(50)], "lang string, text string")
+    assert [tuple(r) for r in frequent_phrases(docs, longest=2, shards=2).collect()] == [("en", "", 0, 50000)]
+    assert spark.read.parquet(f"{scratch_dir}/step=0", f"{scratch_dir}/step=1").count() < 5000
