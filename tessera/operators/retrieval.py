@@ -4,8 +4,8 @@ Search compares blocks of queries with blocks of candidates in one numpy
 matrix product per task and emits only each query's best k per block; the
 final top k per query merges at most k rows per block.  Exact search pairs
 every query block with every candidate block; approximate search (an
-inverted-file index) pairs a query only with the blocks of its nearest
-k-means clusters, splitting large clusters into several blocks.
+inverted-file index) compares a query only with its nearest k-means
+clusters, which are gathered into regions so that vectors are copied rarely.
 """
 
 from __future__ import annotations
@@ -222,37 +222,97 @@ def vector_index(good: DataFrame, *, k: int = 5, recall: float = 0.95, clusters:
     return centers, _probes_needed(good, shared, k, recall, sample, seed)
 
 
-def pairs_to_compare(good: DataFrame, centers: np.ndarray, probes: int, k: int = 5) -> tuple[DataFrame, DataFrame]:
-    """Queries and candidates by the cluster in which they meet: ``_id``, ``_v``, ``_cl``."""
+def _placed(good: DataFrame, centers: np.ndarray, probes: int, k: int) -> tuple[DataFrame, DataFrame, np.ndarray]:
+    """Queries with the clusters that they search (``_cls``), candidates with their own (``_cl``), and the clusters' sizes."""
     shared = good.sparkSession.sparkContext.broadcast(centers)
     cands = good.select("_id", "_v", _nearest_clusters(shared, 1)("_v")[0].alias("_cl"))
     sizes = np.zeros(len(centers), dtype="int64")
     for row in cands.groupBy("_cl").agg(F.count(F.lit(1)).alias("n")).collect():
         sizes[row["_cl"]] = row["n"]
-    return good.select("_id", "_v", F.explode(_nearest_clusters(shared, probes, sizes, k)("_v")).alias("_cl")), cands
+    return good.select("_id", "_v", _nearest_clusters(shared, probes, sizes, k)("_v").alias("_cls")), cands, sizes
+
+
+def pairs_to_compare(good: DataFrame, centers: np.ndarray, probes: int, k: int = 5) -> tuple[DataFrame, DataFrame]:
+    """Queries and candidates by the cluster in which they meet: ``_id``, ``_v``, ``_cl``."""
+    queries, cands, _ = _placed(good, centers, probes, k)
+    return queries.select("_id", "_v", F.explode("_cls").alias("_cl")), cands
+
+
+def _regions(sizes: np.ndarray, room: int) -> tuple[list[int], list[int]]:
+    """Each cluster's first and last region: small clusters share one of about ``room`` vectors, large ones have several."""
+    first, last, region, filled = [], [], 0, 0
+    for size in sizes.tolist():
+        if filled and filled + size > room:
+            region, filled = region + 1, 0
+        first.append(region)
+        region += max(0, math.ceil(size / room) - 1)
+        last.append(region)
+        filled += size
+    return first, last
+
+
+def blocks_to_compare(good: DataFrame, centers: np.ndarray, probes: int, k: int = 5, block_rows: int = 8192) -> tuple[DataFrame, DataFrame]:
+    """The pairs of ``pairs_to_compare``, with few copies of each vector: queries and candidates by block (``_qb``) and ``_region``."""
+    queries, cands, sizes = _placed(good, centers, probes, k)
+    # At least enough blocks that their pairs keep every core busy.
+    least = math.ceil(math.sqrt(good.sparkSession.sparkContext.defaultParallelism))
+    room = min(block_rows, math.ceil(sizes.sum() / least))
+    blocks = math.ceil(sizes.sum() / room)
+    first, last = (F.lit(x) for x in _regions(sizes, room))
+    searched = F.array_distinct(F.flatten(F.transform("_cls", lambda c: F.sequence(F.get(first, c), F.get(last, c)))))
+    queries = queries.select("_id", "_v", "_cls", F.pmod(F.xxhash64("_id"), F.lit(blocks)).cast("int").alias("_qb"), F.explode(searched).alias("_region"))
+    start, end = F.get(first, F.col("_cl")), F.get(last, F.col("_cl"))
+    own = start + F.pmod(F.xxhash64("_id"), end - start + 1).cast("int")
+    cands = cands.select("_id", "_v", "_cl", own.alias("_region"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_qb"))
+    return queries, cands.select(*[F.col(x).alias(x) for x in cands.columns])
+
+
+def _topk_clusters(k: int):
+    """Each query's best ``k`` candidates among those of a region whose clusters it searches."""
+
+    def kernel(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
+        found = [(np.zeros(0, "int64"), np.zeros(0, "int64"), np.zeros(0))]
+        if len(queries) and len(cands):
+            cands = cands.sort_values("_id")
+            q, c = _unit_rows(np.vstack(queries["_v"].to_numpy())), _unit_rows(np.vstack(cands["_v"].to_numpy()))
+            qid, cid, home = queries["_id"].to_numpy(), cands["_id"].to_numpy(), cands["_cl"].to_numpy()
+            asked = np.concatenate(queries["_cls"].to_numpy())
+            asking = np.repeat(np.arange(len(q)), queries["_cls"].map(len))
+            for cluster in np.unique(home):
+                members, rows = np.flatnonzero(home == cluster), asking[asked == cluster]
+                step = max(1, (1 << 22) // len(members))
+                for part in (rows[i : i + step] for i in range(0, len(rows), step)):
+                    scores = q[part] @ c[members].T
+                    scores[qid[part][:, None] == cid[members][None, :]] = -np.inf
+                    # Candidates stand by id, so the smaller id comes first among equal scores.
+                    best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                    score = np.take_along_axis(scores, best, axis=1)
+                    real = np.isfinite(score)
+                    found.append((np.broadcast_to(qid[part][:, None], best.shape)[real], cid[members][best][real], score[real]))
+        query, vec, score = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.lexsort((vec, -score, query))
+        query, vec, score = query[order], vec[order], score[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < k
+        return pd.DataFrame({"query_id": query[best], "vec_id": vec[best], "score": score[best]})
+
+    return kernel
 
 
-def approx_top_k(vectors: DataFrame, key: str, vec: str, *, k: int = 5, recall: float = 0.95, block_rows: int = 1024, seed: int = 7) -> DataFrame:
+def approx_top_k(vectors: DataFrame, key: str, vec: str, *, k: int = 5, recall: float = 0.95, block_rows: int = 8192, seed: int = 7) -> DataFrame:
     """Cosine top-k from an inverted-file index over k-means clusters of the unit vectors.
 
     Each vector lies in its nearest cluster, and each query searches as many clusters as ``recall`` takes, which is measured on
     a sample (see ``vector_index``): few for strongly clustered vectors, about half of all for vectors without structure.
-    Scores are exact for the pairs compared.  Large clusters are split into blocks of queries and of candidates.
+    Scores are exact for the pairs compared.  Clusters are gathered into regions of about ``block_rows`` vectors, and a query
+    is sent once to each region, however many clusters it searches there.
     """
     spark = vectors.sparkSession
     good = spread(valid_vectors(vectors, key, vec)).checkpoint()
     parts = []
     for row in good.select("_dim").distinct().collect():
         sub = good.where(F.col("_dim") == row["_dim"])
-        queries, cands = pairs_to_compare(sub, *vector_index(sub, k=k, recall=recall, seed=seed), k)
-        blocks = lambda rows, name: rows.groupBy("_cl").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
-        sizes = blocks(queries, "_qn").join(blocks(cands, "_cn"), "_cl")
-        place = lambda n: F.pmod(F.xxhash64("_id"), F.col(n)).cast("int")
-        each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-        q = queries.join(sizes, "_cl").select("_id", "_v", "_cl", place("_qn").alias("_qb"), each("_cn").alias("_cb"))
-        c = cands.join(sizes, "_cl").select("_id", "_v", "_cl", each("_qn").alias("_qb"), place("_cn").alias("_cb"))
-        c = c.select(*[F.col(x).alias(x) for x in c.columns])
-        kernel, meet = _topk_blocks(k, exclude_self=True), ["_cl", "_qb", "_cb"]
+        q, c = blocks_to_compare(sub, *vector_index(sub, k=k, recall=recall, seed=seed), k, block_rows)
+        kernel, meet = _topk_clusters(k), ["_qb", "_region"]
         found = q.groupBy(*meet).cogroup(c.groupBy(*meet)).applyInPandas(lambda a, b: kernel(a, b), "query_id long, vec_id long, score double")
         parts.append(found)
     if not parts:

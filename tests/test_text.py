@@ -1,10 +1,12 @@
 """Text jobs against brute-force Python versions and DuckDB."""
 
+import math
 import re
 import unicodedata
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tessera.operators import retrieval
 from tessera.plans import text, text_sql
@@ -134,6 +136,21 @@ def test_approx_search_compares_few_pairs_of_clustered_vectors(spark):
     assert compared.first()["s"] < 0.2 * n * n
 
 
+def test_approx_search_copies_vectors_to_few_blocks(spark):
+    n = 3000
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.random.default_rng(5).normal(size=(n, 16)))], "id long, v array<double>")
+    good = retrieval.valid_vectors(vectors, "id", "v").checkpoint()
+    index = retrieval.vector_index(good)
+    queries, cands = retrieval.blocks_to_compare(good, *index, block_rows=1000)
+    blocks = max(3, math.ceil(math.sqrt(spark.sparkContext.defaultParallelism)))
+    assert cands.count() <= (blocks + 1) * n and queries.count() <= 2 * (blocks + 1) * n
+    # No pair is lost: each query meets all vectors of the clusters that it searches, once.
+    met = queries.withColumnRenamed("_id", "q").join(cands, ["_qb", "_region"]).where("array_contains(_cls, _cl)").groupBy("q", "_id").count()
+    pairs, members = retrieval.pairs_to_compare(good, *index)
+    sizes = members.groupBy("_cl").agg(F.count("*").alias("n"))
+    assert met.agg(F.count("*"), F.max("count")).first() == (pairs.join(sizes, "_cl").agg(F.sum("n")).first()[0], 1)
+
+
 def test_approx_search_on_odd_vectors_fills_all_ranks(spark):
     root = data_root("odd")
     exact = Counter(r["query_id"] for r in text.vector_search(spark, root).collect())
