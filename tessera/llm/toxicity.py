@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.fitting import labelled_sample, minimise
-from tessera.llm.frames import fresh
+from tessera.llm.frames import cut, fresh
 from tessera.llm.words import U, text_slices
 from tessera.sources.tables import read_table
 
@@ -73,6 +73,30 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(out, -500, 500)))
 
 
+def _telling(table: DataFrame, texts: dict[int, int]) -> DataFrame:
+    """``table`` (``grams``, ``y``) with only the n-grams that can tell the classes apart; ``texts`` has the rows of each class.
+
+    N-grams in fewer than three texts, or about as frequent in both classes, can't.  They are most of all n-grams, so they
+    are left out before the sample is gathered in one place.
+    """
+    counts = table.select("y", F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("often"), F.sum("y").alias("toxic"))
+    lift = F.log((F.col("toxic") + 1) / (texts[1] + 2)) - F.log((F.col("often") - F.col("toxic") + 1) / (texts[0] + 2))
+    telling = np.zeros(1 << FEATURE_BITS, bool)
+    telling[counts.where((F.col("often") >= 3) & (F.abs(lift) >= 1)).select("gram").toArrow()["gram"].to_numpy()] = True
+    packed = np.packbits(telling)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        telling = np.unpackbits(packed).astype(bool)
+        for batch in batches:
+            grams = np.asarray(batch.column(0).flatten())
+            used = telling[grams]
+            ends = np.append(0, np.cumsum(np.asarray(pc.list_value_length(batch.column(0)))))
+            places = np.append(0, np.cumsum(used))[ends].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(places), pa.array(grams[used])), batch.column(1)], names=["grams", "y"])
+
+    return table.mapInArrow(run, "grams array<int>, y int")
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, for_training=None, *, each: int = SAMPLE) -> ToxicityModel:
     """Learn ``labels.toxic`` from at most ``each`` labelled texts of either class.
 
@@ -92,11 +116,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, for_training=None, *, each:
                 grams = pa.ListArray.from_arrays(pa.array(places), pa.array(found.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([grams, batch.column(1).slice(first, end - first)], names=["grams", "y"])
 
-    table = sample.withColumn("y", F.col("y").cast("int")).mapInArrow(distinct_features, "grams array<int>, y int").toArrow()
-    y = table["y"].to_numpy().astype(float)
-    if len(y) == 0 or y.min() == y.max():
+    stored = cut(sample.withColumn("y", F.col("y").cast("int")).mapInArrow(distinct_features, "grams array<int>, y int"))
+    texts = dict(map(tuple, stored.groupBy("y").count().collect()))
+    if len(texts) < 2:
         share = min(max(sizes.get(1, 0) / max(1, sum(sizes.values())), 1e-6), 1 - 1e-6)
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), float(np.log(share / (1 - share))))
+    table = _telling(stored, texts).toArrow()
+    y = table["y"].to_numpy().astype(float)
     grams = table["grams"].combine_chunks()
     lengths = np.asarray(pc.list_value_length(grams))
     own, starts = np.asarray(grams.flatten()), np.append(0, np.cumsum(lengths))
@@ -120,11 +146,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, for_training=None, *, each:
         w = minimise(loss, np.zeros(len(names) + 1), steps=40)
         return names, w[:-1] * ratio, float(w[-1])
 
-    # N-grams in fewer than three texts, or about as frequent in both classes, can't tell the classes apart.
-    size = 1 << FEATURE_BITS
-    toxic, often = np.bincount(own[np.repeat(y == 1, lengths)], minlength=size), np.bincount(own, minlength=size)
-    lift = np.log((toxic + 1) / (y.sum() + 2)) - np.log((often - toxic + 1) / ((1 - y).sum() + 2))
-    names, weights, _ = fit((often >= 3) & (np.abs(lift) >= 1))
+    names, weights, _ = fit(np.ones(1 << FEATURE_BITS, bool))
     keep = np.zeros(1 << FEATURE_BITS, bool)
     keep[names[np.abs(weights) > 0.1 * np.abs(weights).max(initial=0)]] = True
     return ToxicityModel(*fit(keep))

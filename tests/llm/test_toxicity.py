@@ -47,6 +47,20 @@ def test_odd_rows(spark):
     assert [r.score for r in score_toxicity(odd, fit_toxicity(docs, labels.limit(0))).collect()] == pytest.approx([0] * 5, abs=1e-5)
 
 
+def test_only_telling_n_grams_are_gathered(spark, monkeypatch):
+    # Made-up words: every text has many of its own, and toxic ones share one more.
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choices("abcdefghijklmnop", k=9))
+    rows = [(i, " ".join([word() for _ in range(60)] + ["grumblefink"] * (i % 2)), i % 2) for i in range(100)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows], "doc_id long, toxic int")
+    gathered, to_arrow = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda self: gathered.append(to_arrow(self)) or gathered[-1])
+    model = fit_toxicity(docs, labels)
+    assert sum(table.nbytes for table in gathered) < 0.1 * sum(4 * len(text) for _, text, _ in rows)
+    assert [r.score >= 0.3 for r in score_toxicity(docs, model).orderBy("doc_id").collect()] == [y == 1 for *_, y in rows]
+
+
 def test_minimise_finds_the_lowest_point():
     scale = np.array([1.0, 30.0, 0.1])
     found = minimise(lambda x: (float(scale @ (x - 2) ** 2), 2 * scale * (x - 2)), np.zeros(3))
